@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from valorem.sources.schemas import SMALL_TABLE_MAX_ROWS
 
 
+# Outcome of each size check, by plan, so a code list is counted once per process.
+_SIZE_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def checked_broadcast(small: DataFrame, max_rows: int = SMALL_TABLE_MAX_ROWS) -> DataFrame:
     """Mark ``small`` for broadcast only if it holds at most ``max_rows`` rows.
 
@@ -16,8 +20,10 @@ def checked_broadcast(small: DataFrame, max_rows: int = SMALL_TABLE_MAX_ROWS) ->
     picks a broadcast from the runtime size).  Use it on stored code lists,
     not on derived frames that would be computed twice.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    key = (small.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKED:
+        _SIZE_CHECKED[key] = small.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(small) if _SIZE_CHECKED[key] else small
 
 
 def lookup(fact: DataFrame, codes: DataFrame, fact_key: str, code_key: str = "code",

@@ -16,6 +16,11 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+# Stored schemas already compared with the declared ones in this process,
+# by path, modification time and declared schema.
+_CHECKED: set[tuple[str, float | None, str]] = set()
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` below ``root``: a parquet file or folder."""
     return os.path.join(root, f"{name}.parquet")
@@ -45,10 +50,20 @@ def read_table(spark: SparkSession, root: str, name: str,
     """
     declared = schema or SCHEMAS[name]
     path = table_path(root, name)
-    check_schema(name, declared, spark.read.parquet(path).schema)
+    key = (path, _modified(path), declared.json())
+    if key not in _CHECKED:
+        check_schema(name, declared, spark.read.parquet(path).schema)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
+def _modified(path: str) -> float | None:
+    try:
+        return os.stat(path).st_mtime
+    except OSError:
+        return None
+
+
 def read_tables(spark: SparkSession, root: str,
                 names: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in names}
