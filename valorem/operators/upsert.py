@@ -1,0 +1,63 @@
+"""Upsert of versioned rows into a stored table that keeps the latest version per key.
+
+The table lives in a folder, partitioned by ``block = key div block_size``.
+Merging a batch rewrites only the blocks whose keys the batch holds: dynamic
+partition pruning restricts the read of the stored table to those blocks,
+and dynamic partition overwrite replaces exactly those blocks.  New keys
+tend to be close together, so a batch of fresh rows touches few blocks,
+while a correction to an old key rewrites only the block of that key.
+
+Merging is a ``max`` over a total order of the rows, so it is associative,
+commutative and idempotent: merging a batch twice, or in other batch
+boundaries, gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from valorem.operators.versions import latest_version
+from valorem.session import path_exists
+
+BLOCK = "block"
+DEFAULT_BLOCK_SIZE = 1 << 20
+
+
+def stored_schema(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(BLOCK, LongType(), True)])
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored table without its block column, or None before the first merge."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(stored_schema(schema)).parquet(path).drop(BLOCK)
+
+
+def upsert_latest(spark: SparkSession, path: str, batch: DataFrame, key: str,
+                  order: Sequence[str], block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+    """Merge ``batch`` into the table at ``path``; per key the largest row under ``order`` wins."""
+    columns = batch.columns
+    block = F.floor(F.col(key) / F.lit(block_size)).cast("long")
+    incoming = batch.withColumn(BLOCK, block)
+    if path_exists(spark, path):
+        stored = spark.read.schema(stored_schema(batch.schema)).parquet(path)
+        touched = incoming.select(BLOCK).distinct()
+        # A semi-join on the partition column: only the touched blocks are read.
+        old = stored.join(touched, BLOCK, "left_semi").select(*columns, BLOCK)
+        incoming = old.unionByName(incoming)
+    # One aggregate both picks the latest version within the batch and
+    # against the stored one; it is combined map-side.
+    merged = latest_version(incoming.drop(BLOCK), key, order)
+    merged = merged.select(*columns, block.alias(BLOCK))
+    # The merged blocks are written to reliable storage first: the write below
+    # replaces the files they were read from, and a lost executor must not
+    # need those files again.
+    merged = merged.checkpoint(eager=True)
+    (merged.repartition(BLOCK).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BLOCK).parquet(path))

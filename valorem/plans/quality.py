@@ -46,7 +46,12 @@ def _known(df: DataFrame, codes: DataFrame, column: str, flag: str) -> DataFrame
 
 def checked_price_versions(price_obs: DataFrame, categories: DataFrame) -> DataFrame:
     """Latest versions with ``reason``: the first failed check, or NULL if valid."""
-    versions = _known(latest_price_versions(price_obs), categories, "category_code", "__cat")
+    return with_price_reason(latest_price_versions(price_obs), categories)
+
+
+def with_price_reason(versions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add ``reason`` to one-version-per-id rows: the first failed check, or NULL."""
+    versions = _known(versions, categories, "category_code", "__cat")
     reason = first_failure([
         ("null_value", F.col("value").isNull()),
         ("non_positive_value", F.col("value") <= 0),
@@ -57,15 +62,19 @@ def checked_price_versions(price_obs: DataFrame, categories: DataFrame) -> DataF
     return versions.withColumn("reason", reason).drop("__cat")
 
 
-def clean_prices(price_obs: DataFrame, categories: DataFrame) -> DataFrame:
-    """The clean price table: one valid latest version per id, dates as dates, with year."""
-    checked = checked_price_versions(price_obs, categories)
+def clean_price_columns(checked: DataFrame) -> DataFrame:
+    """Valid checked rows in the clean table's layout: dates as dates, with year."""
     return checked.where(F.col("reason").isNull()).select(
         "id", "value", "category_code",
         F.to_date("date_from").alias("date_from"), F.to_date("date_to").alias("date_to"),
         "region_code", "loaded_at", F.year("date_to").cast("int").alias("year"))
 
 
+def clean_prices(price_obs: DataFrame, categories: DataFrame) -> DataFrame:
+    """The clean price table: one valid latest version per id, dates as dates, with year."""
+    return clean_price_columns(checked_price_versions(price_obs, categories))
+
+
 def price_quarantine(price_obs: DataFrame, categories: DataFrame) -> DataFrame:
     """Latest versions that fail a check, unchanged, with the first failed check."""
     return checked_price_versions(price_obs, categories).where(F.col("reason").isNotNull())
@@ -122,10 +131,7 @@ def ingest_price_observations(spark: SparkSession, price_obs: DataFrame,
                               categories: DataFrame, folder: str) -> DataFrame:
     """Write the clean price table (partitioned by year) and its quarantine; read it back."""
     checked = checked_price_versions(price_obs, categories)
-    clean = checked.where(F.col("reason").isNull()).select(
-        "id", "value", "category_code",
-        F.to_date("date_from").alias("date_from"), F.to_date("date_to").alias("date_to"),
-        "region_code", "loaded_at", F.year("date_to").cast("int").alias("year"))
+    clean = clean_price_columns(checked)
     rejected = checked.where(F.col("reason").isNotNull())
     clean_path, _ = write_table_pair(clean, rejected, folder, partition_by="year")
     return spark.read.schema(CLEAN_PRICE_SCHEMA).parquet(clean_path)

@@ -64,3 +64,45 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """
     run_id = run_id or uuid.uuid4().hex
     return os.path.join(checkpoint_root(spark), "valorem-jobs", job, run_id)
+
+
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path itself, as JVM objects.
+
+    Going through Hadoop keeps markers and listings on the same storage as the
+    tables (HDFS, object stores or a local disk).
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker folder (idempotent)."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly below ``folder``; empty if it does not exist."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder this library created earlier in the same job."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())

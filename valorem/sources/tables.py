@@ -100,3 +100,22 @@ def load_reference_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def load_reference_tables_query(spark: SparkSession, root: str) -> DataFrame:
     return load_reference_tables(spark, root)
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str,
+                      files_per_batch: int = 1) -> DataFrame:
+    """Table ``name`` as a stream with its declared schema, oldest files first.
+
+    A table stored as a folder is streamed file by file as files arrive in
+    it.  A table stored as a single file is streamed from its parent folder
+    with a filter on its file name, since the file source lists folders.
+    """
+    from valorem.session import is_folder
+
+    path = table_path(root, name)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", "false"))
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
