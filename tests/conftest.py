@@ -1,9 +1,11 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from valorem.session import build_session
+from valorem.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,22 @@ def root_sf001():
 def duck_sf001(root_sf001):
     from tests.compare import duck_views
     return duck_views(root_sf001)
+
+
+@pytest.fixture
+def make_root(spark):
+    """Write hand-made tables as parquet files in a fresh folder; other tables are empty."""
+
+    def make(tables: dict[str, list[tuple]]) -> str:
+        root = tempfile.mkdtemp(prefix="valorem-tables-")
+        for name, schema in SCHEMAS.items():
+            rows = tables.get(name, [])
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+                os.path.join(root, f"{name}.parquet"))
+        return root
+
+    return make
+
+
+def ts(day: str, hour: int = 0) -> dt.datetime:
+    return dt.datetime.fromisoformat(day) + dt.timedelta(hours=hour)
