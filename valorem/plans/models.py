@@ -155,6 +155,10 @@ def score_prices(clean: DataFrame, model: dict[str, DataFrame],
 def price_anomaly_model(clean: DataFrame, train_until_year: int | None = None,
                         threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Fit on history (by default all years before the last), then score every row."""
+    # The fit and the scoring read the clean rows about eight times; the
+    # columns they need are stored once so the clean table is built once.
+    clean = clean.select("id", "category_code", "region_code", "date_from", "value",
+                         "year").checkpoint()
     if train_until_year is None:
         last = clean.agg(F.max("year")).first()[0]
         train_until_year = (last - 1) if last is not None else 0

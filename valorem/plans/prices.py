@@ -242,9 +242,15 @@ def price_regional_dispersion(by_region: DataFrame) -> DataFrame:
 
 
 def price_outliers(clean: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """Clean rows more than ``factor`` times above or below their category-year median."""
+    """Clean rows more than ``factor`` times above or below their category-year median.
+
+    The exact median reads its input three times; the four needed columns of
+    the clean rows are stored once first, so the clean table (an aggregate
+    over all versions) is not rebuilt for each pass.
+    """
+    clean = clean.select("id", "category_code", "year", "value").checkpoint()
     medians = exact_median(clean, ["category_code", "year"], "value")
-    rows = clean.select("id", "category_code", "year", "value").join(
+    rows = clean.join(
         medians, ["category_code", "year"])
     ratio = F.try_divide(F.col("value"), F.col("median_value"))
     return rows.where((F.col("value") > factor * F.col("median_value"))

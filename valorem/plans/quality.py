@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -129,21 +130,34 @@ def write_table_pair(clean: DataFrame, rejected: DataFrame, folder: str,
 
 def ingest_price_observations(spark: SparkSession, price_obs: DataFrame,
                               categories: DataFrame, folder: str) -> DataFrame:
-    """Write the clean price table (partitioned by year) and its quarantine; read it back."""
-    checked = checked_price_versions(price_obs, categories)
-    clean = clean_price_columns(checked)
-    rejected = checked.where(F.col("reason").isNotNull())
-    clean_path, _ = write_table_pair(clean, rejected, folder, partition_by="year")
+    """Write the clean price table (partitioned by year) and its quarantine; read it back.
+
+    The checked versions feed both writes, so they are kept (memory, then
+    disk) between them instead of being aggregated twice; a lost block is
+    recomputed from the input.
+    """
+    checked = checked_price_versions(price_obs, categories).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = clean_price_columns(checked)
+        rejected = checked.where(F.col("reason").isNotNull())
+        clean_path, _ = write_table_pair(clean, rejected, folder, partition_by="year")
+    finally:
+        checked.unpersist()
     return spark.read.schema(CLEAN_PRICE_SCHEMA).parquet(clean_path)
 
 
 def ingest_payroll(spark: SparkSession, payroll: DataFrame, branches: DataFrame,
                    value_types: DataFrame, units: DataFrame, calculations: DataFrame,
                    folder: str) -> DataFrame:
-    checked = checked_payroll(payroll, branches, value_types, units, calculations)
-    clean = checked.where(F.col("reason").isNull()).select(*PAYROLL.fieldNames())
-    rejected = checked.where(F.col("reason").isNotNull())
-    clean_path, _ = write_table_pair(clean, rejected, folder)
+    checked = checked_payroll(payroll, branches, value_types, units, calculations).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = checked.where(F.col("reason").isNull()).select(*PAYROLL.fieldNames())
+        rejected = checked.where(F.col("reason").isNotNull())
+        clean_path, _ = write_table_pair(clean, rejected, folder)
+    finally:
+        checked.unpersist()
     return spark.read.schema(PAYROLL).parquet(clean_path)
 
 
