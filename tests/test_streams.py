@@ -79,3 +79,38 @@ def test_week_alerts_fire_once_per_week(spark):
     assert alerts == [(dt.date(2010, 1, 11), pytest.approx(30.0))]
     # Running again with nothing new repeats nothing.
     assert stream_week_alerts(spark, root, job).count() == 1
+
+
+def test_version_merge_gives_the_same_result_when_a_batch_runs_again(spark):
+    from valorem.streaming.prices import merge_versions, tag_rows
+
+    categories = spark.createDataFrame(CATEGORIES, SCHEMAS["price_category"])
+    schema = SCHEMAS["price_obs"]
+    first = tag_rows(spark.createDataFrame(
+        [obs(1, 10.0, "2010-01-04", 1), obs(2, 20.0, "2010-01-04", 1),
+         obs(2, 20.0, "2010-01-04", 1)], schema), categories)          # exact repeat of id 2
+    second = tag_rows(spark.createDataFrame(
+        [obs(1, 12.0, "2010-01-04", 3), obs(1, 11.0, "2010-01-04", 3),  # tie: larger value wins
+         obs(2, -1.0, "2010-01-04", 4),                                 # correction that fails
+         obs(3, 30.0, "2010-01-04", 2), obs(4, 8.0, "2010-01-04", 50)], schema), categories)
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "ids")
+
+    def changes(batch, batch_id):
+        return sorted(tuple(r) for r in merge_versions(spark, path, batch, batch_id).collect())
+
+    def table():
+        return sorted((r.id, r.cur.value, r.set_batch) for r in spark.read.parquet(path).collect())
+
+    assert changes(first, 0) == [("add", 111301, None, dt.date(2010, 1, 4), 10.0),
+                                 ("add", 111301, None, dt.date(2010, 1, 4), 20.0)]
+    expected = [("add", 111301, None, dt.date(2010, 1, 4), 12.0),
+                ("add", 111301, None, dt.date(2010, 1, 4), 30.0),
+                ("late", None, None, dt.date(2010, 1, 4), None),
+                ("remove", 111301, None, dt.date(2010, 1, 4), 10.0),
+                ("remove", 111301, None, dt.date(2010, 1, 4), 20.0)]
+    assert changes(second, 1) == expected
+    after = table()
+    assert after == [(1, 12.0, 1), (2, -1.0, 1), (3, 30.0, 1)]
+    # The same batch again, as after a stop before its commit: same changes, same table.
+    assert changes(second, 1) == expected
+    assert table() == after

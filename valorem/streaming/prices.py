@@ -7,13 +7,15 @@ For every id only the on-time version with the latest ``loaded_at`` counts
 (a tie goes to the larger value), so a correction replaces the row it
 revises.
 
-How the result stays exact as versions replace each other: a stateful step
-keyed by id (``applyInPandasWithState``) keeps the version that counts for
-each id and emits a *removal* of the old version and an *addition* of the new
-one whenever it changes.  Each micro-batch then folds those signed rows into a
-table of exact decimal sums and counts per group.  That table has one row per
-category, region and week, so its size follows the code lists and the
-calendar, not the number of observations.
+How the result stays exact as versions replace each other: each micro-batch
+merges its rows into a table that holds, per id, the version that counts.
+The table is Parquet partitioned by id block, and a batch reads and rewrites
+only the blocks it touches, with joins and aggregates that run in the JVM.
+Where the version of an id changes, the merge emits a *removal* of the old
+version and an *addition* of the new one; the batch folds those signed rows
+into a table of exact decimal sums and counts per group.  That table has one
+row per category, region and week, so its size follows the code lists and
+the calendar, not the number of observations.
 
 Exactly-once output: each micro-batch writes a new version of the table in a
 folder named after its batch id, built from the version before it.  A batch
@@ -24,25 +26,21 @@ content, and readers take the newest complete version.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
 
 from valorem.functions.numeric import VALUE_DECIMAL
 from valorem.operators.joins import checked_broadcast
+from valorem.operators.upsert import BLOCK, DEFAULT_BLOCK_SIZE
+from valorem.session import path_exists
 from valorem.sources.tables import read_table, read_table_stream
 from valorem.streaming.versions import latest_version_of, newest_version, write_version
 
 LATE_DAYS = 30
 JUMP = 0.20
 
-ROW_SCHEMA = ("kind string, category_code int, region_code string, week_start date, "
-              "value double")
-STATE_SCHEMA = ("loaded_at timestamp_ntz, value double, category_code int, "
-                "region_code string, week_start date, counted boolean")
 GROUP = ["category_code", "region_code", "week_start"]
 
 
@@ -65,55 +63,82 @@ def tag_rows(rows: DataFrame, categories: DataFrame, late_days: int = LATE_DAYS)
         (~on_time).alias("late"), counted.alias("counted"))
 
 
-def _newer(a: tuple, b: tuple | None) -> bool:
-    """Is version ``a`` later than ``b``: later loaded_at, then larger value (NULL lowest)."""
-    if b is None:
-        return True
-    if a[0] != b[0]:
-        return a[0] > b[0]
-    av, bv = a[1], b[1]
-    if av is None or bv is None or av != av or bv != bv:
-        return (av is not None and av == av) and (bv is None or bv != bv)
-    return av > bv
-
-
-OUT_COLUMNS = ["kind", "category_code", "region_code", "week_start", "value"]
-
-
-def track_versions(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Per id: keep the counting version, emit late rows and signed changes.
-
-    Output kinds: 'late' (a dropped late row), 'remove' (the old counting
-    version leaves its group) and 'add' (the new version joins its group).
-    A group holds the few rows of one id, so plain column arrays are used
-    rather than per-group pandas indexing.
+# The version of an id that counts: compared field by field in this order, so a
+# later loaded_at wins and a tie goes to the larger value (NULL lowest).
+VERSION_FIELDS = ["loaded_at", "value", "category_code", "region_code", "week_start", "counted"]
+VERSION_TYPE = StructType([
+    StructField("loaded_at", TimestampNTZType()), StructField("value", DoubleType()),
+    StructField("category_code", IntegerType()), StructField("region_code", StringType()),
+    StructField("week_start", DateType()), StructField("counted", BooleanType()),
+])
+# One row per id seen on time: the version that counts now, the version it
+# replaced and the micro-batch that made the change.
+ID_TABLE_SCHEMA = StructType([
+    StructField("id", LongType(), False),
+    StructField("cur", VERSION_TYPE, True),
+    StructField("prev", VERSION_TYPE, True),
+    StructField("set_batch", LongType(), True),
+    StructField(BLOCK, LongType(), True),
+])
+
+
+def batch_versions(tagged: DataFrame) -> DataFrame:
+    """Per id, the newest on-time version in one micro-batch (one map-side combined aggregate)."""
+    version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
+    return tagged.where(~F.col("late")).groupBy("id").agg(F.max(version).alias("new"))
+
+
+def merge_versions(spark: SparkSession, path: str, tagged: DataFrame, batch_id: int,
+                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Merge one micro-batch into the per-id version table at ``path``.
+
+    Returns the signed changes of the batch: a ``remove`` row for each
+    counted version that loses its place and an ``add`` row for each counted
+    version that takes it, plus a ``late`` row per dropped late row.
+
+    The table is partitioned by id block; only the blocks the batch touches
+    are read (a semi-join on the partition column) and rewritten (dynamic
+    partition overwrite).  A row changed by batch ``batch_id`` keeps the
+    version it replaced, so when Spark runs the same batch again after a
+    stop, the stored state of that batch is undone on read and the batch
+    yields the same changes and the same table.
     """
-    current = tuple(state.get) if state.exists else None
-    best = current
-    out = []
-    for pdf in batches:
-        cols = [pdf[c].tolist() for c in ("loaded_at", "value", "category_code",
-                                             "region_code", "week_start", "counted", "late")]
-        for loaded, value, cat, region, week, counted, late in zip(*cols):
-            if late:
-                out.append(("late", None, None, week, None))
-                continue
-            cand = (loaded, value, cat, region, week, bool(counted))
-            if _newer(cand, best):
-                best = cand
-    if best is not None and best is not current:
-        if current is not None and current[5]:
-            out.append(("remove", current[2], current[3], current[4], current[1]))
-        if best[5]:
-            out.append(("add", best[2], best[3], best[4], best[1]))
-        state.update(tuple(None if (v is None or v != v) else v for v in best))
-    if out:
-        yield pd.DataFrame(out, columns=OUT_COLUMNS)
-
-
-def signed_changes(tagged: DataFrame) -> DataFrame:
-    return tagged.groupBy("id").applyInPandasWithState(
-        track_versions, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    best = batch_versions(tagged).withColumn(BLOCK, F.floor(F.col("id") / block_size).cast("long"))
+    if path_exists(spark, path):
+        stored = spark.read.schema(ID_TABLE_SCHEMA).parquet(path)
+        stored = stored.join(best.select(BLOCK).distinct(), BLOCK, "left_semi")
+    else:
+        stored = spark.createDataFrame([], ID_TABLE_SCHEMA)
+    this = F.lit(batch_id).cast("long")
+    j = stored.join(best.drop(BLOCK), "id", "full_outer")
+    old = F.when(F.col("set_batch") == this, F.col("prev")).otherwise(F.col("cur"))
+    j = j.select("id", "cur", "prev", "set_batch", "new", old.alias("old"),
+                 F.floor(F.col("id") / block_size).cast("long").alias(BLOCK))
+    changed = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
+    j = j.withColumn("changed", F.coalesce(changed, F.lit(False)))
+    # Both outputs below come from this one result, written to reliable
+    # storage before the table it was read from is overwritten.
+    j = j.checkpoint(eager=True)
+    rows = j.select(
+        "id",
+        F.when(F.col("changed"), F.col("new")).otherwise(F.col("cur")).alias("cur"),
+        F.when(F.col("changed"), F.col("old")).otherwise(F.col("prev")).alias("prev"),
+        F.when(F.col("changed"), this).otherwise(F.col("set_batch")).alias("set_batch"),
+        BLOCK)
+    (rows.repartition(BLOCK).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path))
+    moved = j.where(F.col("changed"))
+    removed = moved.where(F.col("old.counted")).select(
+        F.lit("remove").alias("kind"), "old.category_code", "old.region_code", "old.week_start",
+        "old.value")
+    added = moved.where(F.col("new.counted")).select(
+        F.lit("add").alias("kind"), "new.category_code", "new.region_code", "new.week_start",
+        "new.value")
+    late = tagged.where(F.col("late")).select(
+        F.lit("late").alias("kind"), F.lit(None).cast("int").alias("category_code"),
+        F.lit(None).cast("string").alias("region_code"), "week_start",
+        F.lit(None).cast("double").alias("value"))
+    return removed.unionByName(added).unionByName(late)
 
 
 def fold_weekly(prev: DataFrame | None, changes: DataFrame, group: list[str]) -> DataFrame:
@@ -175,9 +200,11 @@ class _WeeklyFold:
         self.national_only = national_only
         self.jump = jump
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = changes.persist()
+    def __call__(self, tagged: DataFrame, batch_id: int) -> None:
+        spark = tagged.sparkSession
+        tagged = tagged.persist()
+        changes = merge_versions(spark, os.path.join(self.folder, "ids"), tagged,
+                                 batch_id).persist()
         sums_dir = os.path.join(self.folder, "sums")
         late_dir = os.path.join(self.folder, "late")
         prev_sums = newest_version(spark, sums_dir, before=batch_id)
@@ -198,6 +225,7 @@ class _WeeklyFold:
             # Alerts raised for the first time in this batch: the emission log.
             write_version(new, emitted_dir, batch_id)
         changes.unpersist()
+        tagged.unpersist()
 
 
 def run_weekly_stream(spark: SparkSession, root: str, folder: str, national_only: bool,
@@ -212,7 +240,7 @@ def run_weekly_stream(spark: SparkSession, root: str, folder: str, national_only
     if national_only:
         rows = rows.where(F.col("region_code").isNull())
     tagged = tag_rows(rows, read_table(spark, root, "price_category"), late_days)
-    query = (signed_changes(tagged).writeStream
+    query = (tagged.writeStream
              .foreachBatch(_WeeklyFold(folder, national_only, jump))
              .option("checkpointLocation", os.path.join(folder, "checkpoint"))
              .trigger(availableNow=True)
