@@ -87,14 +87,18 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def distinct_count(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                   rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+                   lg_k: int = 16, exact_below: int = 1000) -> DataFrame:
     """Distinct ``value`` count per group: a HyperLogLog estimate, made exact for small groups.
 
-    The estimate merges per-task sketches, so no value crosses the network.
-    Groups estimated under ``2 * exact_below`` are recounted exactly from
-    their rows only, which bounds the second shuffle by that limit per group.
+    Each task builds one HLL sketch per group (``hll_sketch_agg``, 2^lg_k
+    buckets; relative standard error about 1.04 / 2^(lg_k/2), 0.4% at the
+    default) and only the sketches cross the network, so a hot group costs
+    no more shuffle than a small one.  Groups estimated under
+    ``2 * exact_below`` are recounted exactly from their rows only, which
+    bounds the second shuffle by that limit per group.
     """
-    approx = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"))
+    approx = df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("__est"))
     alias = {k: f"__key{i}" for i, k in enumerate(keys)}
     small = (approx.where(F.col("__est") < 2 * exact_below)
              .select(*[F.col(k).alias(alias[k]) for k in keys]))
