@@ -1,5 +1,6 @@
 """Incremental merge by month equals the full clean table, also after restarts."""
 
+import os
 import tempfile
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.test_quality import CATEGORIES, PRICES
 from valorem.plans import merge as M
 from valorem.plans import quality as Q
+from valorem.session import list_names
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +28,9 @@ def test_merge_equals_full_ingest(spark, tables):
     folder = tempfile.mkdtemp(prefix="merge-")
     merged = M.incremental_price_merge(spark, prices, cats, folder, block_size=4)
     assert as_set(merged) == as_set(Q.clean_prices(prices, cats))
-    # Months 2010-01, 2010-02 and 2010-03 were merged and marked in order.
-    assert M.load_months(prices) == ["2010-01", "2010-02", "2010-03"]
+    # Months 2010-01, 2010-02 and 2010-03 were merged and marked; the staged copy is gone.
+    assert list_names(spark, os.path.join(folder, "commits")) == ["2010-01", "2010-02", "2010-03"]
+    assert list_names(spark, os.path.join(folder, "staged")) == []
 
 
 def test_restart_resumes_and_rerun_changes_nothing(spark, tables):

@@ -10,38 +10,50 @@ full ingest, so an id whose latest correction fails a check drops out.
 A marker per merged month makes the job restartable: a rerun skips every
 month up to the last marker.  Merging is idempotent, so a month that was
 merged but not yet marked when the job stopped is merged again harmlessly.
+
+The input is read once per run: the rows of the months still to merge are
+copied below the job folder, partitioned by load month, so each batch reads
+only its own partition instead of filtering the whole observation table
+again.  The copy needs no shuffle (each task writes the months it holds),
+so a month with a large share of the rows is still written by many tasks.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valorem.operators.upsert import DEFAULT_BLOCK_SIZE, read_latest, upsert_latest
 from valorem.plans.quality import CLEAN_PRICES_SQL, clean_price_columns, with_price_reason
-from valorem.session import job_folder, list_names, make_marker
+from valorem.session import job_folder, list_names, make_marker, remove_own
 from valorem.sources.schemas import PRICE_OBS
 from valorem.sources.tables import read_table
 
 VERSION_ORDER = ("loaded_at", "value")
+MONTH = "load_month"
 
 
-def load_months(price_obs: DataFrame) -> list[str]:
-    """Calendar months of ``loaded_at`` present in the input, oldest first ('YYYY-MM').
+def stage_by_month(spark: SparkSession, price_obs: DataFrame, folder: str,
+                   after: str = "") -> tuple[str, list[str]]:
+    """Copy rows loaded after month ``after`` to a new folder partitioned by load month.
 
-    One row per month reaches the driver, a few hundred over decades.
+    Returns the folder and its months, oldest first, taken from the folder
+    listing rather than from another pass over the data.
     """
-    months = price_obs.select(F.date_format("loaded_at", "yyyy-MM").alias("m")).distinct()
-    return sorted(r.m for r in months.collect() if r.m is not None)
-
-
-def month_rows(price_obs: DataFrame, month: str) -> DataFrame:
-    """Rows loaded in ``month``; a range on ``loaded_at`` that reaches the file scan."""
-    start = F.to_timestamp_ntz(F.lit(month + "-01"))
-    end = start + F.expr("INTERVAL 1 MONTH")
-    return price_obs.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+    staged = os.path.join(folder, "staged", uuid.uuid4().hex)
+    rows = price_obs
+    if after:
+        start = F.to_timestamp_ntz(F.lit(after + "-01")) + F.expr("INTERVAL 1 MONTH")
+        rows = rows.where(F.col("loaded_at") >= start)
+    (rows.withColumn(MONTH, F.date_format("loaded_at", "yyyy-MM"))
+     .write.partitionBy(MONTH).parquet(staged))
+    prefix = MONTH + "="
+    months = sorted(n[len(prefix):] for n in list_names(spark, staged)
+                    if n.startswith(prefix) and n[len(prefix):] != "__HIVE_DEFAULT_PARTITION__")
+    return staged, months
 
 
 def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str,
@@ -51,14 +63,14 @@ def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str,
     commits = os.path.join(folder, "commits")
     done = list_names(spark, commits)
     last_done = done[-1] if done else ""
+    staged, months = stage_by_month(spark, price_obs, folder, last_done)
     merged = []
-    for month in load_months(price_obs):
-        if month <= last_done:
-            continue
-        upsert_latest(spark, latest, month_rows(price_obs, month), "id", VERSION_ORDER,
-                      block_size)
+    for month in months:
+        batch = spark.read.schema(PRICE_OBS).parquet(os.path.join(staged, f"{MONTH}={month}"))
+        upsert_latest(spark, latest, batch, "id", VERSION_ORDER, block_size)
         make_marker(spark, os.path.join(commits, month))
         merged.append(month)
+    remove_own(spark, staged)
     return merged
 
 
