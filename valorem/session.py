@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, skew handling splits hot partitions,
-# and timestamps are read as wall-clock values with no zone shift.
+# streaming state (the ids a stream has seen) lives in RocksDB on executor
+# disk rather than on the JVM heap, and timestamps are read as wall-clock
+# values with no zone shift.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
