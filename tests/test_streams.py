@@ -11,7 +11,8 @@ import pytest
 
 from tests.conftest import ts
 from valorem.sources.schemas import SCHEMAS
-from valorem.streaming.prices import late_counts, stream_week_alerts, stream_weekly_means
+from valorem.streaming.prices import (late_counts, stream_late_counts, stream_week_alerts,
+                                      stream_weekly_means)
 from valorem.streaming.wages import stream_wage_by_industry_year
 
 BRANCHES = [("A", "Farming")]
@@ -114,3 +115,15 @@ def test_version_merge_gives_the_same_result_when_a_batch_runs_again(spark):
     # The same batch again, as after a stop before its commit: same changes, same table.
     assert changes(second, 1) == expected
     assert table() == after
+
+
+def test_row_without_week_end_is_dropped_but_not_late(spark):
+    first = [obs(1, 10.0, "2010-01-04", 1), obs(2, 30.0, "2010-01-04", 1)]
+    undated = list(obs(1, 99.0, "2010-01-04", 9))
+    undated[4] = None                                          # date_to missing
+    root = folder_root(spark, {"price_obs": [first, [tuple(undated)]],
+                               "price_category": [CATEGORIES]})
+    job = tempfile.mkdtemp(prefix="price-stream-")
+    means = stream_weekly_means(spark, root, job).collect()
+    assert [(r.n_obs, r.mean_price) for r in means] == [(2, 20.0)]
+    assert stream_late_counts(spark, root, job).count() == 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valorem.functions import sqltext as sql
 from valorem.session import job_folder
-from valorem.streaming.prices import stream_week_alerts, stream_weekly_means
+from valorem.streaming.prices import stream_late_counts, stream_week_alerts, stream_weekly_means
 from valorem.streaming.wages import stream_wage_by_industry_year
 
 
@@ -16,6 +16,10 @@ def run_price_stream_weekly_means(spark: SparkSession, root: str) -> DataFrame:
     return stream_weekly_means(spark, root, job_folder(spark, "price_stream_weekly_means"))
 
 
+def run_price_stream_weekly_late_counts(spark: SparkSession, root: str) -> DataFrame:
+    return stream_late_counts(spark, root, job_folder(spark, "price_stream_weekly_late_counts"))
+
+
 def run_price_stream_week_alerts(spark: SparkSession, root: str) -> DataFrame:
     return stream_week_alerts(spark, root, job_folder(spark, "price_stream_week_alerts"))
 
@@ -47,6 +51,14 @@ FROM ({_ON_TIME_VERSIONS.format(national='')}) x
 GROUP BY 1, 2, 3
 """
 
+# Late rows dropped by the weekly stream, per survey week, each arrival counted.
+PRICE_STREAM_WEEKLY_LATE_COUNTS_SQL = """
+SELECT CAST(date_from AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS n_late
+FROM price_obs
+WHERE date_to IS NOT NULL AND loaded_at > date_to + INTERVAL 30 DAY
+GROUP BY 1
+"""
+
 PRICE_STREAM_WEEK_ALERTS_SQL = f"""
 WITH m AS (
   SELECT CAST(category_code AS INTEGER) AS category_code, CAST(date_from AS DATE) AS week_start,

@@ -50,17 +50,23 @@ def observation_stream(spark: SparkSession, root: str, files_per_batch: int = 1)
 
 
 def tag_rows(rows: DataFrame, categories: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Add ``late`` and ``counted`` flags and the week; all JVM-side before the state step."""
+    """Add the week and the flags ``late``, ``dropped`` and ``counted``, all JVM-side.
+
+    ``late``: the row arrived more than ``late_days`` after its ``date_to``.
+    ``dropped``: late, or without a ``date_to`` to place it in time; such
+    rows never take part in the versions.  ``counted``: the row's values can
+    count towards a mean.
+    """
     known = checked_broadcast(categories.select(F.col("code").alias("__code")).distinct())
     tagged = rows.join(known, rows["category_code"] == F.col("__code"), "left")
     deadline = F.col("date_to") + F.make_interval(days=F.lit(late_days))
-    on_time = F.col("date_to").isNotNull() & (F.col("loaded_at") <= deadline)
+    late = F.col("date_to").isNotNull() & (F.col("loaded_at") > deadline)
     counted = (F.col("value").isNotNull() & (F.col("value") > 0) & F.col("__code").isNotNull()
                & F.col("date_to").isNotNull())
     return tagged.select(
         "id", "loaded_at", "value", "category_code", "region_code",
-        F.to_date("date_from").alias("week_start"),
-        (~on_time).alias("late"), counted.alias("counted"))
+        F.to_date("date_from").alias("week_start"), late.alias("late"),
+        (late | F.col("date_to").isNull()).alias("dropped"), counted.alias("counted"))
 
 
 # The version of an id that counts: compared field by field in this order, so a
@@ -85,7 +91,7 @@ ID_TABLE_SCHEMA = StructType([
 def batch_versions(tagged: DataFrame) -> DataFrame:
     """Per id, the newest on-time version in one micro-batch (one map-side combined aggregate)."""
     version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
-    return tagged.where(~F.col("late")).groupBy("id").agg(F.max(version).alias("new"))
+    return tagged.where(~F.col("dropped")).groupBy("id").agg(F.max(version).alias("new"))
 
 
 def merge_versions(spark: SparkSession, path: str, tagged: DataFrame, batch_id: int,
@@ -259,6 +265,15 @@ def late_counts(spark: SparkSession, folder: str) -> DataFrame | None:
     return newest_version(spark, os.path.join(folder, "late"))
 
 
+def stream_late_counts(spark: SparkSession, root: str, folder: str, **kw) -> DataFrame:
+    """Run the weekly-means stream and return its side output, late rows per week."""
+    run_weekly_stream(spark, root, folder, national_only=False, **kw)
+    late = late_counts(spark, folder)
+    if late is None:
+        return spark.createDataFrame([], "week_start date, n_late bigint")
+    return late.select("week_start", F.col("n_late").cast("bigint"))
+
+
 def stream_week_alerts(spark: SparkSession, root: str, folder: str, **kw) -> DataFrame:
     run_weekly_stream(spark, root, folder, national_only=True, **kw)
     alerts = newest_version(spark, os.path.join(folder, "alerts"))
