@@ -127,3 +127,16 @@ def test_row_without_week_end_is_dropped_but_not_late(spark):
     means = stream_weekly_means(spark, root, job).collect()
     assert [(r.n_obs, r.mean_price) for r in means] == [(2, 20.0)]
     assert stream_late_counts(spark, root, job).count() == 0
+
+
+def test_conflicting_rows_of_one_id_resolve_as_in_the_batch_ingest(spark):
+    from valorem.plans.quality import latest_price_versions
+
+    # Same id, load time and value; only the region differs.
+    rows = [obs(7, 12.0, "2010-01-04", 2), obs(7, 12.0, "2010-01-04", 2, region="R1")]
+    root = folder_root(spark, {"price_obs": [rows], "price_category": [CATEGORIES]})
+    job = tempfile.mkdtemp(prefix="price-stream-")
+    means = [(r.region_code, r.n_obs) for r in stream_weekly_means(spark, root, job).collect()]
+    batch = latest_price_versions(spark.createDataFrame(rows, SCHEMAS["price_obs"])).collect()
+    assert means == [("R1", 1)]
+    assert [r.region_code for r in batch] == ["R1"]

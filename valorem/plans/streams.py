@@ -39,7 +39,8 @@ WITH t AS (
     ON p.category_code = c.code
   WHERE p.date_to IS NOT NULL AND p.loaded_at <= p.date_to + INTERVAL 30 DAY {national}),
 v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC,
-                                   value DESC NULLS LAST) AS rn FROM t)
+         value DESC NULLS LAST, category_code DESC NULLS LAST, date_from DESC NULLS LAST,
+         date_to DESC NULLS LAST, region_code DESC NULLS LAST) AS rn FROM t)
 SELECT * FROM v WHERE rn = 1 AND value IS NOT NULL AND value > 0 AND known
 """
 

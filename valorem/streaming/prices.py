@@ -64,17 +64,21 @@ def tag_rows(rows: DataFrame, categories: DataFrame, late_days: int = LATE_DAYS)
     counted = (F.col("value").isNotNull() & (F.col("value") > 0) & F.col("__code").isNotNull()
                & F.col("date_to").isNotNull())
     return tagged.select(
-        "id", "loaded_at", "value", "category_code", "region_code",
+        "id", "loaded_at", "value", "category_code", "date_from", "date_to", "region_code",
         F.to_date("date_from").alias("week_start"), late.alias("late"),
         (late | F.col("date_to").isNull()).alias("dropped"), counted.alias("counted"))
 
 
 # The version of an id that counts: compared field by field in this order, so a
-# later loaded_at wins and a tie goes to the larger value (NULL lowest).
-VERSION_FIELDS = ["loaded_at", "value", "category_code", "region_code", "week_start", "counted"]
+# later loaded_at wins, a tie goes to the larger value (NULL lowest), and the
+# remaining fields settle ties as in the batch ingest.  week_start follows
+# date_from and counted follows the compared fields, so neither changes the order.
+VERSION_FIELDS = ["loaded_at", "value", "category_code", "date_from", "date_to", "region_code",
+                  "week_start", "counted"]
 VERSION_TYPE = StructType([
     StructField("loaded_at", TimestampNTZType()), StructField("value", DoubleType()),
-    StructField("category_code", IntegerType()), StructField("region_code", StringType()),
+    StructField("category_code", IntegerType()), StructField("date_from", TimestampNTZType()),
+    StructField("date_to", TimestampNTZType()), StructField("region_code", StringType()),
     StructField("week_start", DateType()), StructField("counted", BooleanType()),
 ])
 # One row per id seen on time: the version that counts now, the version it
