@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from valorem.functions import sqltext as sql
 from valorem.functions.numeric import decimal_text, forward_pct, pct_change, rounded_mean
+from valorem.operators.joins import lookup
 from valorem.operators.periods import at_bounds, common_periods, distinct_periods, period_bounds
 from valorem.operators.regression import simple_fit
 from valorem.operators.series import next_period, previous_period
@@ -82,6 +83,36 @@ def affordability_by_product_year(prices: DataFrame, categories: DataFrame,
         units_per_wage(F.col("wage"), F.col("price")).alias("units_per_wage"))
 
 
+def basket_affordability_by_region(prices: DataFrame, categories: DataFrame,
+                                   regions: DataFrame, payroll: DataFrame, basket=P.BASKET,
+                                   floor: float = W.WAGE_FLOOR) -> DataFrame:
+    """Baskets the national mean wage buys at each region's prices, in every common year.
+
+    A basket is one unit of each basket product (by default a kilogram of
+    bread and a litre of milk).  Its regional price is the sum of the
+    products' mean prices in that region and year, each rounded to cents as
+    in ``purchasing_power``, and exists only where every product has a
+    price.  The wage is the national mean valid wage (``wage_by_year``).
+    National rows (no region) are left out; a region missing from the code
+    list keeps its code with no name.
+    """
+    codes = sorted(set(basket))
+    rows = P.named_prices(
+        prices.where(F.col("region_code").isNotNull() & F.col("category_code").isin(codes))
+        .select("region_code", "category_code", "date_to", "value"), categories)
+    per_product = rows.groupBy("region_code", "category_code", P.price_year().alias("year")) \
+        .agg(rounded_mean("value", 2).alias("price")).where(F.col("price").isNotNull())
+    baskets = per_product.groupBy("region_code", "year").agg(
+        F.count(F.lit(1)).alias("n_products"), F.sum("price").alias("basket_price")) \
+        .where(F.col("n_products") == len(codes))
+    named = lookup(baskets, regions, "region_code", keep={"name": "region"}, how="left")
+    wage = W.wage_by_year(payroll, floor)
+    return (named.join(common_years(prices, payroll), "year", "left_semi").join(wage, "year")
+            .select("region_code", "region", F.col("year").cast("int"),
+                    F.col("basket_price").cast("decimal(18,2)"), "wage",
+                    units_per_wage(F.col("wage"), F.col("basket_price")).alias("baskets_per_wage")))
+
+
 def basket_affordability_by_industry(prices: DataFrame, categories: DataFrame,
                                      payroll: DataFrame, branches: DataFrame,
                                      basket=P.BASKET, floor: float = W.WAGE_FLOOR) -> DataFrame:
@@ -176,6 +207,11 @@ def run_affordability_by_product_year(spark: SparkSession, root: str) -> DataFra
                                                   "payroll"))
 
 
+def run_basket_affordability_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return basket_affordability_by_region(*_tables(spark, root, "price_obs", "price_category",
+                                                   "area_region", "payroll"))
+
+
 def run_basket_affordability_by_industry(spark: SparkSession, root: str) -> DataFrame:
     return basket_affordability_by_industry(*_tables(spark, root, "price_obs", "price_category",
                                                      "payroll", "payroll_branch"))
@@ -252,6 +288,21 @@ SELECT p.product, p.year, p.price, w.wage, {sql.rounded_quotient('w.wage', 'p.pr
 FROM p JOIN y ON p.year = y.year JOIN ({W.WAGE_BY_YEAR_SQL}) w ON w.year = p.year
 """
 
+BASKET_AFFORDABILITY_BY_REGION_SQL = f"""
+WITH y AS ({COMMON_YEARS_SQL}),
+pp AS (SELECT p.region_code, p.category_code, CAST(year(p.date_to) AS INTEGER) AS year,
+              {sql.rounded_mean('p.value', 2)} AS price
+       FROM {P.NAMED_PRICES_SQL}
+       WHERE p.region_code IS NOT NULL AND p.category_code IN ({', '.join(str(c) for c in P.BASKET)})
+       GROUP BY 1, 2, 3),
+b AS (SELECT region_code, year, sum(price) AS basket_price FROM pp WHERE price IS NOT NULL
+      GROUP BY 1, 2 HAVING count(*) = {len(set(P.BASKET))})
+SELECT b.region_code, r.name AS region, b.year, CAST(b.basket_price AS DECIMAL(18,2)) AS basket_price,
+       w.wage, {sql.rounded_quotient('w.wage', 'b.basket_price')} AS baskets_per_wage
+FROM b LEFT JOIN area_region r ON r.code = b.region_code
+JOIN y ON b.year = y.year JOIN ({W.WAGE_BY_YEAR_SQL}) w ON w.year = b.year
+"""
+
 BASKET_AFFORDABILITY_BY_INDUSTRY_SQL = f"""
 WITH b AS ({COMMON_YEAR_BOUNDS_SQL}),
 w AS (SELECT s.* FROM ({W.WAGE_BY_INDUSTRY_YEAR_SQL}) s, b
