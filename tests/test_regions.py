@@ -41,3 +41,20 @@ def test_baskets_per_region_use_the_national_wage(spark, make_root):
         ("R1", "North", 2010, Decimal("35.01"), 30001, 857),
         ("R9", None, 2011, Decimal("50.00"), 32000, 640),
     ]
+
+
+def test_real_wage_growth_is_weighted_by_the_share_of_employees(spark):
+    gaps = spark.createDataFrame(
+        [("A", 2010, Decimal("5.00"), Decimal("3.00")), ("B", 2010, Decimal("1.00"), Decimal("3.00")),
+         ("C", 2010, Decimal("4.00"), Decimal("3.00")),          # no headcount for C
+         ("A", 2011, Decimal("2.00"), None)],                      # no price growth in 2011
+        "industry string, year int, wage_change_pct decimal(18,2), price_change_pct decimal(18,2)")
+    headcount = spark.createDataFrame(
+        [("A", 2010, 4, 30.0), ("B", 2010, 4, 10.0), ("A", 2011, 4, 5.0)],
+        "industry string, year int, n_obs bigint, employees double")
+    out = {(r.industry, r.year): (r.real_growth_pp, r.employee_share, r.weighted_real_growth_pp)
+           for r in C.wage_real_growth_by_industry(gaps, headcount).collect()}
+    assert out == {("A", 2010): (Decimal("2.00"), 0.75, 1.5),
+                   ("B", 2010): (Decimal("-2.00"), 0.25, -0.5),
+                   ("C", 2010): (Decimal("1.00"), None, None),
+                   ("A", 2011): (None, 1.0, None)}

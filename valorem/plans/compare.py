@@ -149,6 +149,25 @@ def wage_price_gap_by_industry(series: DataFrame, price_growth: DataFrame) -> Da
                     .cast("decimal(18,2)").alias("gap_pp"))
 
 
+def wage_real_growth_by_industry(gaps: DataFrame, headcount: DataFrame) -> DataFrame:
+    """Per industry and year, wage growth minus food price growth, weighted by employees.
+
+    ``gaps`` is ``wage_price_gap_by_industry`` (forward growth on the earlier
+    year's row); ``headcount`` is ``headcount_by_industry_year``.  The share
+    of employees is the industry's mean headcount over the year's total, so
+    the weighted figures of one year add up to the employment-weighted real
+    wage growth of the industries with a headcount.
+    """
+    totals = headcount.groupBy("year").agg(F.sum("employees").alias("total"))
+    share = headcount.join(totals, "year").select(
+        "industry", "year", F.try_divide(F.col("employees"), F.col("total")).alias("employee_share"))
+    real = (F.col("wage_change_pct") - F.col("price_change_pct")).cast("decimal(18,2)")
+    return gaps.join(share, ["industry", "year"], "left").select(
+        "industry", "year", "wage_change_pct", "price_change_pct", real.alias("real_growth_pp"),
+        "employee_share",
+        (real.cast("double") * F.col("employee_share")).alias("weighted_real_growth_pp"))
+
+
 def wage_price_elasticity(means: DataFrame, wages_by_year: DataFrame) -> DataFrame:
     """Per product, the slope of yearly price change on yearly wage change."""
     price = previous_period(means, "year", "mean", keys=["product"], name="prev") \
@@ -226,6 +245,11 @@ def run_wage_price_gap_by_industry(spark: SparkSession, root: str) -> DataFrame:
                                       P.run_price_yoy_pct(spark, root))
 
 
+def run_wage_real_growth_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    return wage_real_growth_by_industry(run_wage_price_gap_by_industry(spark, root),
+                                        W.run_headcount_by_industry_year(spark, root))
+
+
 def run_wage_price_elasticity(spark: SparkSession, root: str) -> DataFrame:
     prices, categories = _tables(spark, root, "price_obs", "price_category")
     means = P.product_year_means(clean_prices(prices, categories), categories)
@@ -336,6 +360,20 @@ SELECT w.industry, w.year, p.change_pct AS price_change_pct, w.wage_change_pct,
 FROM w LEFT JOIN p ON p.year = w.year
 """
 
+WAGE_REAL_GROWTH_BY_INDUSTRY_SQL = f"""
+WITH g AS ({WAGE_PRICE_GAP_BY_INDUSTRY_SQL}),
+h AS ({W.HEADCOUNT_BY_INDUSTRY_YEAR_SQL}),
+t AS (SELECT year, sum(employees) AS total FROM h GROUP BY year),
+s AS (SELECT h.industry, h.year, h.employees / NULLIF(t.total, 0) AS employee_share
+      FROM h JOIN t ON t.year = h.year)
+SELECT g.industry, g.year, g.wage_change_pct, g.price_change_pct,
+       CAST(g.wage_change_pct - g.price_change_pct AS DECIMAL(18,2)) AS real_growth_pp,
+       s.employee_share,
+       CAST(g.wage_change_pct - g.price_change_pct AS DOUBLE) * s.employee_share
+         AS weighted_real_growth_pp
+FROM g LEFT JOIN s ON s.industry = g.industry AND s.year = g.year
+"""
+
 WAGE_PRICE_ELASTICITY_SQL = f"""
 WITH m AS ({P.PRODUCT_YEAR_MEANS_SQL}), w AS ({W.WAGE_BY_YEAR_SQL}),
 dp AS (SELECT a.product, a.year, (CAST(a.mean AS DOUBLE) / b.mean - 1.0) * 100.0 AS dp
