@@ -2,7 +2,7 @@
 
 Two inputs are used.  *Raw rows* are price observations as stored (every
 repeat and correction counts), joined to the product code list; these feed
-the analyses of the original questions.  *Clean rows* are the output of
+the analyses behind the five questions.  *Clean rows* are the output of
 ``quality.clean_prices`` (latest valid version per id); these feed the
 further analyses.  Products are compared by name, so codes sharing a name
 merge, and the price year is the calendar year of ``date_to``.

@@ -46,7 +46,7 @@ def wage_by_industry_year(payroll: DataFrame, branches: DataFrame,
 
 
 def wage_trend_literal(series: DataFrame) -> DataFrame:
-    """The per-industry label of the original question, kept as it was written.
+    """The per-industry wage trend label of the first question, kept with its literal definition.
 
     It says 'FALLING' when the smallest yearly wage minus the largest is
     positive, which can never happen, so every industry is 'RISING'.
