@@ -61,3 +61,29 @@ def test_spread_and_ranking(spark, root):
         ("Mining", 9000, "Farming", 5501)
     ranks = rows(W.run_industry_wage_ranking(spark, root).where("year = 2000"), "wage_rank")
     assert [(r[0], r[3], r[4]) for r in ranks] == [("Mining", 1, 2), ("Farming", 2, 2)]
+
+
+def test_quarter_seasonality_uses_complete_years_only(spark, make_root):
+    def wage(i, value, code, year, quarter):
+        return (i, value, 1, 10, 100, code, year, quarter)
+
+    payroll = [
+        wage(1, 5000.0, "A", 2000, 1), wage(2, 5000.0, "A", 2000, 2), wage(3, 5000.0, "A", 2000, 3),
+        wage(4, 9000.0, "A", 2000, 4), wage(4, 9000.0, "A", 2000, 4),   # bonus quarter, repeated
+        wage(5, 6000.0, "A", 2001, 1), wage(6, 6000.0, "A", 2001, 2), wage(7, 6000.0, "A", 2001, 3),
+        wage(8, 6000.0, "A", 2001, 4), wage(9, 3000.0, "A", 2001, 1),   # under the floor
+        wage(10, 7000.0, "A", 2002, 1), wage(11, 7000.0, "A", 2002, 2),
+        wage(12, 7000.0, "A", 2002, 3),                                # no fourth quarter
+        wage(13, 9999.0, "Z", 2000, 1),                                # unknown industry code
+        *[wage(20 + q, 8000.0, None, 2000, q) for q in (1, 2, 3, 4)],  # whole economy
+    ]
+    root = make_root({"payroll": payroll, "payroll_branch": BRANCHES})
+    out = {(r.industry, r.quarter): (r.n_years, r.seasonal_index)
+           for r in W.run_wage_quarter_seasonality(spark, root).collect()}
+    assert out == {
+        ("Farming", 1): (2, pytest.approx((5000 / 6000 * 100 + 100) / 2)),
+        ("Farming", 2): (2, pytest.approx((5000 / 6000 * 100 + 100) / 2)),
+        ("Farming", 3): (2, pytest.approx((5000 / 6000 * 100 + 100) / 2)),
+        ("Farming", 4): (2, pytest.approx((9000 / 6000 * 100 + 100) / 2)),
+        **{("Whole economy", q): (1, pytest.approx(100.0)) for q in (1, 2, 3, 4)},
+    }

@@ -117,17 +117,47 @@ def distinct_rows(payroll: DataFrame) -> DataFrame:
     return payroll.dropDuplicates()
 
 
-def wage_by_industry_quarter(payroll: DataFrame, branches: DataFrame,
-                             floor: float = WAGE_FLOOR) -> DataFrame:
-    """Mean wage per industry, year and quarter; NULL codes form the whole economy."""
+def quarterly_wage_rows(payroll: DataFrame, branches: DataFrame,
+                        floor: float = WAGE_FLOOR) -> DataFrame:
+    """Distinct valid wage rows with ``industry``, ``year`` and ``quarter``.
+
+    Rows with a known industry code take its name; rows with no code stand
+    for the whole economy; rows with an unknown code are left out.
+    """
     rows = valid_wages(distinct_rows(payroll).where(F.col("value_type_code") == WAGE_TYPE), floor)
     named = lookup(rows, branches, "industry_branch_code", keep={"name": "branch"}, how="left")
     named = named.where(F.col("industry_branch_code").isNull() | F.col("branch").isNotNull())
     industry = F.when(F.col("industry_branch_code").isNull(), F.lit(WHOLE_ECONOMY)) \
         .otherwise(F.col("branch"))
-    return named.groupBy(industry.alias("industry"), F.col("payroll_year").alias("year"),
-                         F.col("payroll_quarter").alias("quarter")).agg(
-        F.count(F.lit(1)).alias("n_obs"), rounded_mean("value", 0).cast("bigint").alias("wage"))
+    return named.select(industry.alias("industry"), F.col("payroll_year").alias("year"),
+                        F.col("payroll_quarter").alias("quarter"), "value")
+
+
+def wage_by_industry_quarter(payroll: DataFrame, branches: DataFrame,
+                             floor: float = WAGE_FLOOR) -> DataFrame:
+    """Mean wage per industry, year and quarter; NULL codes form the whole economy."""
+    return quarterly_wage_rows(payroll, branches, floor).groupBy("industry", "year", "quarter") \
+        .agg(F.count(F.lit(1)).alias("n_obs"), rounded_mean("value", 0).cast("bigint").alias("wage"))
+
+
+def wage_quarter_seasonality(payroll: DataFrame, branches: DataFrame,
+                             floor: float = WAGE_FLOOR) -> DataFrame:
+    """Per industry and quarter, the quarter's mean wage as a percentage of its year's.
+
+    A year's base is the mean of its four quarterly means, so every quarter
+    weighs the same whatever its row count; only years with all four
+    quarters take part.  The index is averaged over those years (100 means
+    an ordinary quarter; a bonus quarter stands above 100).
+    """
+    quarters = quarterly_wage_rows(payroll, branches, floor) \
+        .groupBy("industry", "year", "quarter").agg(exact_mean("value").alias("qm"))
+    years = quarters.groupBy("industry", "year").agg(
+        F.count(F.lit(1)).alias("n_quarters"), F.avg("qm").alias("ym")) \
+        .where(F.col("n_quarters") == 4)
+    index = quarters.join(years, ["industry", "year"]).select(
+        "industry", "quarter", (F.col("qm") / F.col("ym") * F.lit(100.0)).alias("idx"))
+    return index.groupBy("industry", F.col("quarter").cast("int").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("n_years"), F.avg("idx").alias("seasonal_index"))
 
 
 def wage_by_calculation(payroll: DataFrame, calculations: DataFrame,
@@ -221,6 +251,10 @@ def run_wage_by_industry_quarter(spark: SparkSession, root: str) -> DataFrame:
     return wage_by_industry_quarter(_payroll(spark, root), _branches(spark, root))
 
 
+def run_wage_quarter_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return wage_quarter_seasonality(_payroll(spark, root), _branches(spark, root))
+
+
 def run_wage_by_calculation(spark: SparkSession, root: str) -> DataFrame:
     return wage_by_calculation(_payroll(spark, root), read_table(spark, root, "payroll_calc"))
 
@@ -314,6 +348,20 @@ WHERE d.industry_branch_code IS NULL OR b.code IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+WAGE_QUARTER_SEASONALITY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM payroll WHERE value_type_code = 1 AND {VALID_WAGE_SQL}),
+n AS (SELECT CASE WHEN d.industry_branch_code IS NULL THEN 'Whole economy' ELSE b.name END
+               AS industry, d.payroll_year AS year, d.payroll_quarter AS quarter, d.value
+      FROM d LEFT JOIN payroll_branch b ON d.industry_branch_code = b.code
+      WHERE d.industry_branch_code IS NULL OR b.code IS NOT NULL),
+q AS (SELECT industry, year, quarter, {sql.exact_mean('value')} AS qm FROM n GROUP BY 1, 2, 3),
+y AS (SELECT industry, year, avg(qm) AS ym FROM q GROUP BY 1, 2 HAVING count(*) = 4)
+SELECT q.industry, CAST(q.quarter AS INTEGER) AS quarter, CAST(count(*) AS BIGINT) AS n_years,
+       avg(q.qm / y.ym * 100.0) AS seasonal_index
+FROM q JOIN y ON q.industry = y.industry AND q.year = y.year
+GROUP BY 1, 2
+"""
+
 WAGE_BY_CALCULATION_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM payroll WHERE value_type_code = 1 AND {VALID_WAGE_SQL})
 SELECT c.name AS calculation, CAST(d.payroll_year AS INTEGER) AS year,
