@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valorem.llm.shared import (
+    keeping,
     original_spans,
     read_documents,
     spaced_words,
@@ -125,13 +126,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_
     found = docs.select(F.struct(*kept).alias("row"), "text",
                         F.array().cast("array<string>").alias("items"),
                         F.array().cast("array<struct<start:int,end:int>>").alias("runs"))
-    row_type = found.schema["row"].dataType.simpleString()
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item", "raw"), F.lit(parts)) == part)
         pairs = [(r["item"], bytes(r["raw"])) for r in chosen.collect()]
         last = part == parts - 1
-        schema = (f"row {row_type}, " + (FOUND if last else
-                  "text string, items array<string>, runs array<struct<start:int,end:int>>"))
+        schema = keeping(found, "row", FOUND if last else
+                         "text string, items array<string>, runs array<struct<start:int,end:int>>")
         found = found.mapInArrow(search_pass(pairs, window, last), schema)
     return found.select("row.*", *names)
 

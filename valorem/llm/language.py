@@ -10,7 +10,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import bounded_sample, fold_of, read_documents, text_slices, without
+from valorem.llm.shared import (
+    bounded_sample,
+    fold_of,
+    keeping,
+    read_documents,
+    text_slices,
+    without,
+)
 
 # The classifier is fitted on at most so many texts per language, and on so many
 # characters of each.
@@ -69,9 +76,8 @@ def classify_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFr
                 [batch.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(accepted, pa.bool_())], ["row", "lang_pred", "score", "accepted"])
 
-    row_type = source.schema["row"].dataType.simpleString()
     return source.mapInArrow(
-        classify, f"row {row_type}, lang_pred string, score double, accepted boolean",
+        classify, keeping(source, "row", "lang_pred string, score double, accepted boolean"),
     ).select("row.*", "lang_pred", "score", "accepted")
 
 

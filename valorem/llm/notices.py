@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valorem.llm.shared import (
+    keeping,
     original_spans,
     read_documents,
     spaced_words,
@@ -131,8 +132,7 @@ def notice_places(docs: DataFrame, exact: dict[str, str] = EXACT_NOTICES,
                 [batch.column("row"), pa.array(words, pa.int64()), pa.array(notices, kind)],
                 ["row", "n_words", "notices"])
 
-    row_type = source.schema["row"].dataType.simpleString()
-    return (source.mapInArrow(scan, f"row {row_type}, n_words long, notices {MATCHES}")
+    return (source.mapInArrow(scan, keeping(source, "row", f"n_words long, notices {MATCHES}"))
             .select("row.*", "n_words", "notices"))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import Hasher, mark_listed, read_documents, store, text_slices, without
+from valorem.llm.shared import Hasher, keeping, mark_listed, read_documents, store, text_slices, without
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 80
@@ -138,14 +138,15 @@ def list_passages(size: int):
         splitter = PassageRuns(size)
         for batch, texts in text_slices(batches):
             for row, raw in enumerate(texts):
-                for run, sums, _, first, last in splitter.listed(
+                for run, sums, begin, first, last in splitter.listed(
                         raw, as_hashes(batch.column("crowded")[row])):
                     passages = splitter.passages(sums, first, last)
                     count = len(passages)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("key").take(pa.array(np.full(count, row))),
                          signed(np.full(count, run, np.uint64)), pa.array(np.arange(count)),
-                         signed(passages)], ["key", "run", "at", "passage"])
+                         pa.array(begin + first + np.arange(count)), signed(passages)],
+                        ["key", "run", "at", "place", "passage"])
 
     return scan
 
@@ -309,7 +310,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
     kept = without(docs, ["kept", "removed"])
     rows = docs.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), "text")
     key_type = rows.schema["key"].dataType.simpleString()
-    row_type = rows.schema["row"].dataType.simpleString()
     runs = store(rows.select("key", "text").mapInArrow(
         count_runs(size), f"key {key_type}, anchor long, run long, n int"), "repeats", "runs")
 
@@ -351,9 +351,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
     crowded = marks.where("size(crowded) > 0")
     if not crowded.isEmpty():
         passages = store(compared.where("size(crowded) > 0").select("key", "text", "crowded").mapInArrow(
-            list_passages(size), f"key {key_type}, run long, at long, passage long"),
+            list_passages(size), f"key {key_type}, run long, at long, place long, passage long"),
             "repeats", "passages")
-        me = F.struct("key", "run", "at")
+        me = F.struct("key", "place")
         classes = (passages.groupBy("passage").agg(F.count("*").alias("copies"), F.min(me).alias("first"))
                    .where("copies > 1"))
         found = passages.join(classes, "passage")
@@ -373,7 +373,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
               F.col("key").eqNullSafe(F.col("marked")), "left")
         .select("row", "text", "gone", "later", "parts")
         .mapInArrow(cut_passages(size, whole),
-                    f"row {row_type}, kept binary, removed array<struct<start:int,end:int>>"))
+                    keeping(rows, "row", "kept binary, removed array<struct<start:int,end:int>>")))
     untouched = mark_listed(rows, F.col("key"), marks.select("key"), "listed").where("not listed").select(
         "row", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"),
         F.array().cast("array<struct<start:int,end:int>>").alias("removed"))

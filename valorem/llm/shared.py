@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from valorem.session import job_folder
 
@@ -46,6 +47,11 @@ def without(df: DataFrame, names: list[str]) -> list[Column]:
     return [df[f"`{c}`"] for c in df.columns if c.lower() not in taken]
 
 
+def keeping(source: DataFrame, column: str, fields: str) -> StructType:
+    """A schema of ``column`` as it is in ``source``, whatever its names, and ``fields``."""
+    return StructType([source.schema[column], *StructType.fromDDL(fields).fields])
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into runs of rows with at most ``limit`` text bytes (one row at least).

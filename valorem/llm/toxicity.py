@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import bounded_sample, fold_of, read_documents, text_slices, without
+from valorem.llm.shared import bounded_sample, fold_of, keeping, read_documents, text_slices, without
 
 # The classifier is fitted on at most so many labelled texts per label.
 SAMPLE_TEXTS = 3000
@@ -40,6 +40,10 @@ PUNCTUATION = ".,;:?\"'`´()[]{}<>/\\~^=-_%&#"
 SAME_TAIL = re.compile(r"([^\w\s])\1+$|^([^\w\s])\2+")
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
 TRIPLED = re.compile(r"(.)\1\1+")
+# Lengths of word beginnings that are judged beside whole words.
+STEM_LETTERS = (4, 5)
+# Strength of the pull of all weights towards zero.
+PENALTY = 0.1
 # Restored words that a task remembers.
 MEMORY_WORDS = 500_000
 
@@ -164,6 +168,11 @@ def spaced_letters(raw: bytes) -> set[str]:
             for run in np.split(alone, breaks) if len(run) >= 3}
 
 
+def with_stems(words: set[str]) -> set[str]:
+    """Add the first letters of every longer word, since inflected forms share them."""
+    return words | {f"{word[:size]}-" for word in words for size in STEM_LETTERS if len(word) > size}
+
+
 def fit_weights(examples: list[tuple[frozenset[str], int]], prior: float) -> dict[str, float]:
     """Logistic weights of telling words; the weight of "" is the intercept.
 
@@ -197,7 +206,8 @@ def fit_weights(examples: list[tuple[frozenset[str], int]], prior: float) -> dic
     for step in range(1, 501):
         logits = np.bincount(rows, weights[columns], len(labels)) + bias
         wrong = 1 / (1 + np.exp(-logits)) - labels
-        slope = np.append(np.bincount(columns, wrong[rows], len(weights)) + weights, wrong.sum())
+        slope = np.append(np.bincount(columns, wrong[rows], len(weights)) + PENALTY * weights,
+                          wrong.sum())
         moment = 0.9 * moment + 0.1 * slope
         power = 0.999 * power + 0.001 * slope ** 2
         change = 0.05 * (moment / (1 - 0.9 ** step)) / (np.sqrt(power / (1 - 0.999 ** step)) + 1e-8)
@@ -222,7 +232,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counts: np.ndarray,
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(counts)
         for batch, texts in text_slices(batches):
-            words = [sorted(restorer.words(raw)) for raw in texts]
+            words = [sorted(with_stems(restorer.words(raw))) for raw in texts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words, pa.list_(pa.string())), batch.column("toxic").cast(pa.int32())],
                 ["words", "toxic"])
@@ -244,14 +254,14 @@ def score_toxicity(docs: DataFrame, counts: np.ndarray, weights: dict[str, float
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, telling = Restorer(counts), weights.keys()
         for batch, texts in text_slices(batches):
-            logits = [weights[""] + sum(weights[w] for w in sorted(restorer.words(raw) & telling))
+            logits = [weights[""] + sum(
+                weights[w] for w in sorted(with_stems(restorer.words(raw)) & telling))
                       for raw in texts]
             scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores)], ["row", "score"])
 
-    row_type = source.schema["row"].dataType.simpleString()
-    return source.mapInArrow(score, f"row {row_type}, score double").select("row.*", "score")
+    return source.mapInArrow(score, keeping(source, "row", "score double")).select("row.*", "score")
 
 
 def learn_and_score(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
