@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import bounded_sample, fold_of, keeping, read_documents, text_slices, without
+from valorem.llm.shared import (
+    bounded_sample,
+    fold_of,
+    keeping,
+    read_documents,
+    store,
+    text_slices,
+    without,
+)
 
 # The classifier is fitted on at most so many labelled texts per label.
 SAMPLE_TEXTS = 3000
@@ -173,55 +180,43 @@ def with_stems(words: set[str]) -> set[str]:
     return words | {f"{word[:size]}-" for word in words for size in STEM_LETTERS if len(word) > size}
 
 
-def fit_weights(examples: list[tuple[frozenset[str], int]], prior: float) -> dict[str, float]:
-    """Logistic weights of telling words; the weight of "" is the intercept.
+def telling_words(examples: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Words whose share among toxic texts clearly differs from that among clean ones."""
+    pooled = (F.col("a") + F.col("b") + 1) / (toxic + clean + 2)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
+    return (
+        examples.select(F.explode("words").alias("word"), "toxic").groupBy("word")
+        .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+        .where((F.col("a") + F.col("b") >= MIN_TEXTS_PER_WORD)
+               & (F.abs(F.col("a") / toxic - F.col("b") / clean) > MIN_EVIDENCE * error))
+        .select("word"))
 
-    ``prior`` is the share of toxic texts among all labelled ones, which the
-    balanced sample does not show. Without examples of both labels every text gets
-    the prior.
+
+def fit_logistic(labels: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """Weights of ``size`` binary features and, last, the intercept.
+
+    Example ``rows[i]`` has feature ``columns[i]``.
     """
-    labels = np.array([label for _, label in examples], float)
-    odds = math.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
-    toxic, clean = labels.sum(), len(labels) - labels.sum()
-    if not toxic or not clean:
-        return {"": odds}
-    seen = {1: Counter(), 0: Counter()}
-    for words, label in examples:
-        seen[label].update(words)
-    vocabulary = {}
-    for word in sorted(set(seen[0]) | set(seen[1])):
-        a, b = seen[1][word], seen[0][word]
-        pooled = (a + b + 1) / (toxic + clean + 2)
-        error = math.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
-        if a + b >= MIN_TEXTS_PER_WORD and abs(a / toxic - b / clean) > MIN_EVIDENCE * error:
-            vocabulary[word] = len(vocabulary)
-    rows, columns = [], []
-    for row, (words, _) in enumerate(examples):
-        for word in words & vocabulary.keys():
-            rows.append(row)
-            columns.append(vocabulary[word])
-    rows, columns = np.array(rows, int), np.array(columns, int)
-    weights, bias = np.zeros(len(vocabulary)), math.log(toxic / clean)
-    moment, power = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
+    weights = np.append(np.zeros(size), math.log(labels.mean() / (1 - labels.mean())))
+    moment, power = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, 501):
-        logits = np.bincount(rows, weights[columns], len(labels)) + bias
+        logits = np.bincount(rows, weights[columns], len(labels)) + weights[-1]
         wrong = 1 / (1 + np.exp(-logits)) - labels
-        slope = np.append(np.bincount(columns, wrong[rows], len(weights)) + PENALTY * weights,
-                          wrong.sum())
+        slope = np.append(np.bincount(columns, wrong[rows], size) + PENALTY * weights[:-1], wrong.sum())
         moment = 0.9 * moment + 0.1 * slope
         power = 0.999 * power + 0.001 * slope ** 2
-        change = 0.05 * (moment / (1 - 0.9 ** step)) / (np.sqrt(power / (1 - 0.999 ** step)) + 1e-8)
-        weights, bias = weights - change[:-1], bias - change[-1]
-    return {"": float(bias - math.log(toxic / clean) + odds),
-            **{word: float(weights[at]) for word, at in vocabulary.items()}}
+        weights -= 0.05 * (moment / (1 - 0.9 ** step)) / (np.sqrt(power / (1 - 0.999 ** step)) + 1e-8)
+    return weights
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, counts: np.ndarray,
                    key: str = "doc_id", per_label: int = SAMPLE_TEXTS) -> dict[str, float]:
     """Fit word weights on a bounded sample of the labelled texts.
 
-    Labels other than 0 and 1, and labels without a document, are ignored. Copies
-    of a text count once.
+    The weight of "" is the intercept. It is shifted to the share of toxic texts among
+    all labelled ones, which the balanced sample does not show. Labels other than 0 and
+    1, and labels without a document, are ignored. Copies of a text count once. Without
+    examples of both labels every text gets the prior.
     """
     known = labels.where("toxic in (0, 1)").select(key, "toxic")
     shares = {row["toxic"]: row["n"] for row in
@@ -237,10 +232,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counts: np.ndarray,
                 [pa.array(words, pa.list_(pa.string())), batch.column("toxic").cast(pa.int32())],
                 ["words", "toxic"])
 
-    rows = examples.select("text", "toxic").mapInArrow(restore, "words array<string>, toxic int")
-    found = sorted({(tuple(row["words"]), row["toxic"]) for row in rows.toLocalIterator()})
+    restored = store(
+        examples.select("text", "toxic").mapInArrow(restore, "words array<string>, toxic int")
+        .withColumn("example", F.xxhash64("words", "toxic")).dropDuplicates(["example"]),
+        "toxicity", "examples")
     prior = shares.get(1, 0) / max(1, sum(shares.values()))
-    return fit_weights([(frozenset(words), toxic) for words, toxic in found], prior)
+    odds = math.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
+    found = restored.select("example", "toxic").orderBy("example").toArrow()
+    marks = found["toxic"].to_numpy().astype(float)
+    toxic, clean = int(marks.sum()), int(len(marks) - marks.sum())
+    if not toxic or not clean:
+        return {"": odds}
+    telling = telling_words(restored, toxic, clean)
+    uses = (restored.select("example", F.explode("words").alias("word"))
+            .join(F.broadcast(telling), "word").orderBy("example", "word").toArrow())
+    words = uses["word"].combine_chunks().dictionary_encode()
+    vocabulary = words.dictionary.to_pylist()
+    weights = fit_logistic(marks, np.searchsorted(found["example"].to_numpy(), uses["example"].to_numpy()),
+                           words.indices.to_numpy(), len(vocabulary))
+    return {"": float(weights[-1]) - math.log(toxic / clean) + odds,
+            **dict(zip(vocabulary, weights[:-1].tolist()))}
 
 
 def score_toxicity(docs: DataFrame, counts: np.ndarray, weights: dict[str, float]) -> DataFrame:
