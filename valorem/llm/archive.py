@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import store
+from valorem.llm.shared import map_batches, store
 from valorem.session import job_folder
 
 # An archive is closed once it is this large, so one can be read in one piece.
@@ -124,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0) -> DataF
                                              ["archive", "records"])
 
     columns = ["page_id", "url", "captured_at", "payload", "digest", "refers_to"]
-    return store(marked.select(columns).mapInArrow(write, "archive string, records long"),
+    return store(marked.select(columns).transform(map_batches, write, "archive string, records long"),
                  "archives", "written")
 
 
@@ -228,10 +228,10 @@ def capture_history(archives: DataFrame, folder: str) -> DataFrame:
     if not found["files"]:
         return archives.sparkSession.createDataFrame([], CAPTURES)
     runs = store(archives.select("archive").repartition(found["files"], "archive")
-                 .mapInArrow(index, CAPTURES), "archives", "runs")
+                 .transform(map_batches, index, CAPTURES), "archives", "runs")
     ranges = -(-found["records"] // MERGE_ROWS)
     return (runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id")
-            .mapInArrow(merge, CAPTURES))
+            .transform(map_batches, merge, CAPTURES))
 
 
 def entry_batch(entries: list[tuple]) -> pa.RecordBatch:

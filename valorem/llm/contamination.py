@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from valorem.llm.shared import (
     keeping,
+    map_batches,
     original_spans,
     read_documents,
     spaced_words,
@@ -123,7 +124,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_
         F.col("text").cast("binary").alias("raw")).where("raw is not null")
     size = items.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
     parts = -(-size // AUTOMATON_BYTES) or 1
-    found = docs.select(F.struct(*kept).alias("row"), "text",
+    found = docs.select(F.struct(*kept).alias("row"),
                         F.array().cast("array<string>").alias("items"),
                         F.array().cast("array<struct<start:int,end:int>>").alias("runs"))
     for part in range(parts):
@@ -131,8 +132,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_
         pairs = [(r["item"], bytes(r["raw"])) for r in chosen.collect()]
         last = part == parts - 1
         schema = keeping(found, "row", FOUND if last else
-                         "text string, items array<string>, runs array<struct<start:int,end:int>>")
-        found = found.mapInArrow(search_pass(pairs, window, last), schema)
+                         "items array<string>, runs array<struct<start:int,end:int>>")
+        found = found.transform(map_batches, search_pass(pairs, window, last), schema)
     return found.select("row.*", *names)
 
 
@@ -162,8 +163,7 @@ def search_pass(pairs: list[tuple[str, bytes]], window: int, last: bool):
                      ids, spans], ["row", "n_words", "n_hit", "items", "spans"])
             else:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("text"), ids, spans],
-                    ["row", "text", "items", "runs"])
+                    [batch.column("row"), ids, spans], ["row", "items", "runs"])
 
     return scan
 

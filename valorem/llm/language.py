@@ -14,6 +14,7 @@ from valorem.llm.shared import (
     bounded_sample,
     fold_of,
     keeping,
+    map_batches,
     read_documents,
     text_slices,
     without,
@@ -59,7 +60,7 @@ def classify_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFr
     accepted. Ties go to the first language in alphabetical order.
     """
     kept = without(docs, ["lang_pred", "score", "accepted"])
-    source = docs.select(F.struct(*kept).alias("row"), "text")
+    source = docs.select(F.struct(*kept).alias("row"))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = []
@@ -76,8 +77,8 @@ def classify_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFr
                 [batch.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(accepted, pa.bool_())], ["row", "lang_pred", "score", "accepted"])
 
-    return source.mapInArrow(
-        classify, keeping(source, "row", "lang_pred string, score double, accepted boolean"),
+    return source.transform(
+        map_batches, classify, keeping(source, "row", "lang_pred string, score double, accepted boolean"),
     ).select("row.*", "lang_pred", "score", "accepted")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from valorem.llm.shared import (
     keeping,
+    map_batches,
     original_spans,
     read_documents,
     spaced_words,
@@ -110,7 +111,7 @@ def notice_places(docs: DataFrame, exact: dict[str, str] = EXACT_NOTICES,
     repeated notices are all reported. No rows give no rows.
     """
     kept = without(docs, ["n_words", "notices"])
-    source = docs.select(F.struct(*kept).alias("row"), "text")
+    source = docs.select(F.struct(*kept).alias("row"))
     kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
                                ("word", pa.int32()), ("errors", pa.int32()),
                                ("exact", pa.bool_())]))
@@ -132,7 +133,7 @@ def notice_places(docs: DataFrame, exact: dict[str, str] = EXACT_NOTICES,
                 [batch.column("row"), pa.array(words, pa.int64()), pa.array(notices, kind)],
                 ["row", "n_words", "notices"])
 
-    return (source.mapInArrow(scan, keeping(source, "row", f"n_words long, notices {MATCHES}"))
+    return (source.transform(map_batches, scan, keeping(source, "row", f"n_words long, notices {MATCHES}"))
             .select("row.*", "n_words", "notices"))
 
 

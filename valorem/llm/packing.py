@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import read_documents, store, text_slices
+from valorem.llm.shared import map_batches, read_documents, store, text_slices
 
 WINDOW = 1024
 OPEN_WINDOWS = 256
@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id",
         if types:
             yield out.flush(types)
 
-    placed = store(docs.select(F.col(key).alias("key"), "text").mapInArrow(pack, schema),
+    placed = store(docs.select(F.col(key).alias("key"), "text").transform(map_batches, pack, schema),
                    "packing", "pieces")
     merged = merge_windows(placed.where("is_open"), window, open_windows)
     columns = [F.col("key").alias(key), "start", "length", "ids_crc32", "doc_tokens",
@@ -186,7 +186,7 @@ def merge_windows(pieces: DataFrame, window: int, open_windows: int) -> DataFram
     # Largest first leaves the small ones to fill the gaps.
     return (left.repartition(tasks, F.xxhash64("window"))
             .sortWithinPartitions(F.desc("used"), "window")
-            .mapInArrow(merge, "window long, sequence_id long, shift long"))
+            .transform(map_batches, merge, "window long, sequence_id long, shift long"))
 
 
 def default_ranks_file() -> str:

@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.llm.shared import Hasher, keeping, mark_listed, read_documents, store, text_slices, without
+from valorem.llm.shared import (
+    Hasher,
+    keeping,
+    map_batches,
+    mark_listed,
+    read_documents,
+    store,
+    text_slices,
+    without,
+)
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 80
@@ -310,8 +319,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
     kept = without(docs, ["kept", "removed"])
     rows = docs.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), "text")
     key_type = rows.schema["key"].dataType.simpleString()
-    runs = store(rows.select("key", "text").mapInArrow(
-        count_runs(size), f"key {key_type}, anchor long, run long, n int"), "repeats", "runs")
+    runs = store(rows.select("key", "text").transform(
+        map_batches, count_runs(size), f"key {key_type}, anchor long, run long, n int"), "repeats", "runs")
 
     shared = store(runs.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
                    .select("anchor"), "repeats", "anchors")
@@ -340,18 +349,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
                           .select("key", "compare", "crowded"))
     anchors = near.select("run", "anchor").distinct()
     contexts = store(
-        compared.select("key", "text", "compare").mapInArrow(
-            list_contexts(size), f"key {key_type}, run long, place long, context binary")
+        compared.select("key", "text", "compare").transform(
+            map_batches, list_contexts(size), f"key {key_type}, run long, place long, context binary")
         .join(anchors, "run"), "repeats", "contexts")
     held = contexts.agg(F.sum(F.octet_length("context"))).first()[0] or 0
     parts = (contexts.repartition(held // SORT_BYTES + 1, "anchor").sortWithinPartitions("anchor")
-             .mapInArrow(compare_contexts(size, keep_first),
+             .transform(map_batches, compare_contexts(size, keep_first),
                          f"key {key_type}, run long, start int, end int"))
 
     crowded = marks.where("size(crowded) > 0")
     if not crowded.isEmpty():
-        passages = store(compared.where("size(crowded) > 0").select("key", "text", "crowded").mapInArrow(
-            list_passages(size), f"key {key_type}, run long, at long, place long, passage long"),
+        passages = store(compared.where("size(crowded) > 0").select("key", "text", "crowded").transform(
+            map_batches, list_passages(size), f"key {key_type}, run long, at long, place long, passage long"),
             "repeats", "passages")
         me = F.struct("key", "place")
         classes = (passages.groupBy("passage").agg(F.count("*").alias("copies"), F.min(me).alias("first"))
@@ -371,8 +380,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
         mark_listed(rows, F.col("key"), marks.select("key"), "listed").where("listed")
         .join(marks.withColumnRenamed("key", "marked"),
               F.col("key").eqNullSafe(F.col("marked")), "left")
-        .select("row", "text", "gone", "later", "parts")
-        .mapInArrow(cut_passages(size, whole),
+        .select("row", "gone", "later", "parts")
+        .transform(map_batches, cut_passages(size, whole),
                     keeping(rows, "row", "kept binary, removed array<struct<start:int,end:int>>")))
     untouched = mark_listed(rows, F.col("key"), marks.select("key"), "listed").where("not listed").select(
         "row", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ from valorem.session import job_folder
 # Text bytes that one step of a task holds at once, however large Arrow's batches are.
 SLICE_BYTES = 8 << 20
 
+# Bytes of one Arrow batch. Both the JVM and Python hold some of them at once.
+BATCH_BYTES = 8 << 20
+
 # Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a
 # space. Bytes of non-ASCII characters stay, so they count as parts of words.
 WORD_TABLE = bytes(
@@ -52,17 +56,26 @@ def keeping(source: DataFrame, column: str, fields: str) -> StructType:
     return StructType([source.schema[column], *StructType.fromDDL(fields).fields])
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches bounded in bytes, since texts vary much in length."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch],
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into runs of rows with at most ``limit`` text bytes (one row at least).
 
-    Yields each run with its texts as UTF-8 bytes; a null text is an empty one.
+    Yields each run with its texts as UTF-8 bytes; a null text is an empty one. The
+    texts are the column ``text``, or that field of the column ``row``.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
-        ends = np.cumsum(np.asarray(pa.compute.binary_length(texts), dtype=np.int64))
+        found = (batch.column("text") if "text" in batch.schema.names
+                 else pc.struct_field(batch.column("row"), "text"))
+        texts = found.cast(pa.large_binary()).fill_null(b"")
+        ends = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from valorem.llm.graph import connected_components
 from valorem.llm.shared import (
     Hasher,
+    map_batches,
     mark_listed,
     mixed,
     read_documents,
@@ -114,7 +115,7 @@ def compare(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
     measured = (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-                .mapInArrow(measure_pairs, "a long, b long, shared long, united long"))
+                .transform(map_batches, measure_pairs, "a long, b long, shared long, united long"))
     return store(measured.select(
         "a", "b", (1 - F.col("shared") / F.col("united")).alias("distance"),
         (100 * F.col("shared") >= min_percent * F.col("united")).alias("linked")), "similarity", "pairs")
@@ -146,8 +147,8 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
     """
     shingler = Shingler(words, min_percent)
     rows = docs.select(F.col(key).alias("key"), "text")
-    sketches = store(rows.mapInArrow(
-        sketch_texts(shingler), f"key {rows.schema['key'].dataType.simpleString()}, "
+    sketches = store(rows.transform(
+        map_batches, sketch_texts(shingler), f"key {rows.schema['key'].dataType.simpleString()}, "
         "n_shingles long, node long, cells array<long>"), "similarity", "sketches")
 
     placed = sketches.where("node is not null").select("node", F.explode("cells").alias("cell"))
@@ -158,7 +159,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
     compared_nodes = members.select("node").distinct()
     one_key = (sketches.join(compared_nodes, "node").groupBy("node").agg(F.min("key").alias("key")))
     sets = store(mark_listed(rows, F.col("key"), one_key.select("key"), "listed").where("listed")
-                 .select("text").mapInArrow(list_sets(shingler), "node long, shingles binary")
+                 .select("text").transform(map_batches, list_sets(shingler), "node long, shingles binary")
                  .join(compared_nodes, "node", "left_semi"), "similarity", "sets")
 
     first = compare_with_pivots(members, sets, min_percent)
@@ -210,8 +211,8 @@ def split_regions(members: DataFrame, groups: DataFrame, sets: DataFrame, min_pe
                     [pa.array(np.full(len(found), node)), pa.array(found),
                      pa.array(np.full(len(found), len(found)))], ["node", "cell", "size"])
 
-    elements = store(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
-        explode, "node long, cell long, size long"), "similarity", "elements")
+    elements = store(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).transform(
+        map_batches, explode, "node long, cell long, size long"), "similarity", "elements")
     common = elements.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
     mine = Window.partitionBy("node")
     first_few = F.floor((100 - min_percent) * F.col("size") / 100) + 1

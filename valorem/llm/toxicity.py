@@ -15,6 +15,7 @@ from valorem.llm.shared import (
     bounded_sample,
     fold_of,
     keeping,
+    map_batches,
     read_documents,
     store,
     text_slices,
@@ -72,7 +73,7 @@ def count_letters(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["code", "n"])
 
     counts = np.zeros(SYMBOLS ** 3)
-    for row in (docs.select("text").mapInArrow(count, "code long, n long")
+    for row in (docs.select("text").transform(map_batches, count, "code long, n long")
                 .groupBy("code").agg(F.sum("n").alias("n")).collect()):
         counts[row["code"]] = row["n"]
     return counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
@@ -233,7 +234,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, counts: np.ndarray,
                 ["words", "toxic"])
 
     restored = store(
-        examples.select("text", "toxic").mapInArrow(restore, "words array<string>, toxic int")
+        examples.select("text", "toxic").transform(map_batches, restore, "words array<string>, toxic int")
         .withColumn("example", F.xxhash64("words", "toxic")).dropDuplicates(["example"]),
         "toxicity", "examples")
     prior = shares.get(1, 0) / max(1, sum(shares.values()))
@@ -260,7 +261,7 @@ def score_toxicity(docs: DataFrame, counts: np.ndarray, weights: dict[str, float
     An input column of this name is replaced. A null or empty text, or one without
     telling words, gets the score of a text of which nothing is known.
     """
-    source = docs.select(F.struct(*without(docs, ["score"])).alias("row"), "text")
+    source = docs.select(F.struct(*without(docs, ["score"])).alias("row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, telling = Restorer(counts), weights.keys()
@@ -272,7 +273,7 @@ def score_toxicity(docs: DataFrame, counts: np.ndarray, weights: dict[str, float
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(scores)], ["row", "score"])
 
-    return source.mapInArrow(score, keeping(source, "row", "score double")).select("row.*", "score")
+    return source.transform(map_batches, score, keeping(source, "row", "score double")).select("row.*", "score")
 
 
 def learn_and_score(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
