@@ -140,3 +140,27 @@ def test_conflicting_rows_of_one_id_resolve_as_in_the_batch_ingest(spark):
     batch = latest_price_versions(spark.createDataFrame(rows, SCHEMAS["price_obs"])).collect()
     assert means == [("R1", 1)]
     assert [r.region_code for r in batch] == ["R1"]
+
+
+def test_an_alert_that_returns_is_emitted_once(spark):
+    root = folder_root(spark, {"price_category": [CATEGORIES], "price_obs": [
+        [obs(1, 10.0, "2010-01-04", 1), obs(2, 20.0, "2010-01-11", 1)]]})
+    job = tempfile.mkdtemp(prefix="alert-stream-")
+    stream_week_alerts(spark, root, job)
+    for value, days in ((10.0, 2), (20.0, 3)):  # corrected away, then raised again
+        add_file(spark, root, "price_obs", [obs(2, value, "2010-01-11", days)])
+        current = stream_week_alerts(spark, root, job).count()
+    assert current == 1
+    assert spark.read.parquet(os.path.join(job, "emitted", "v=*")).count() == 1
+
+
+def test_a_named_run_resumes(spark):
+    from valorem.plans.streams import run_wage_stream_by_industry_year
+
+    rows = [(1, 5000.0, 1, 10, 100, "A", 2000, 1)]
+    root = folder_root(spark, {"payroll": [rows], "payroll_branch": [BRANCHES]})
+    run_id = os.path.basename(root)
+    for month in (2, 3):
+        found = run_wage_stream_by_industry_year(spark, root, run_id).collect()
+        assert [row[2] for row in found] == [month - 1]
+        add_file(spark, root, "payroll", [(month, 5000.0, 1, 10, 100, "A", 2000, month)])

@@ -126,17 +126,20 @@ def basket_affordability_by_industry(prices: DataFrame, categories: DataFrame,
 
 
 def real_wage_index(wages_by_year: DataFrame, levels: DataFrame) -> DataFrame:
-    """Wage index over price index, both 100 in the first year with a wage and a level."""
+    """Wage index over price index, both 100 in the first year with a wage and a level.
+
+    In a later year with a level of zero the real index is NULL.
+    """
     both = wages_by_year.join(levels.where(F.col("price_level").isNotNull()), "year")
     base_year = both.where(F.col("price_level") != 0).agg(F.min("year")).scalar()
     base = both.where(F.col("year") == base_year).select(
         F.col("wage").alias("bw"), F.col("price_level").alias("bl"))
     # ``base`` is one row at most, so joining it to every year adds two columns.
     rows = both.where(F.col("year") >= base_year).join(F.broadcast(base), how="inner")
-    wage_index = F.col("wage").cast("double") / F.col("bw").cast("double") * 100.0
+    wage_index = F.try_divide(F.col("wage").cast("double"), F.col("bw").cast("double")) * 100.0
     price_index = F.col("price_level").cast("double") / F.col("bl").cast("double") * 100.0
     return rows.select("year", wage_index.alias("wage_index"), price_index.alias("price_index"),
-                       (wage_index / price_index * 100.0).alias("real_wage_index"))
+                       (F.try_divide(wage_index, price_index) * 100.0).alias("real_wage_index"))
 
 
 def wage_price_gap_by_industry(series: DataFrame, price_growth: DataFrame) -> DataFrame:

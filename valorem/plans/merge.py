@@ -88,10 +88,12 @@ def incremental_price_merge(spark: SparkSession, price_obs: DataFrame, categorie
     return merged_clean_prices(spark, folder, categories)
 
 
-def run_incremental_price_merge(spark: SparkSession, root: str) -> DataFrame:
+def run_incremental_price_merge(spark: SparkSession, root: str,
+                                run_id: str | None = None) -> DataFrame:
+    """Merge every month not yet merged by the run ``run_id``, or by a new run."""
     return incremental_price_merge(spark, read_table(spark, root, "price_obs"),
                                    read_table(spark, root, "price_category"),
-                                   job_folder(spark, "incremental_price_merge"))
+                                   job_folder(spark, "incremental_price_merge", run_id))
 
 
 # The merged table equals the clean table of a full ingest.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from valorem.functions.numeric import pct_change
 from valorem.operators.series import previous_period
 from valorem.plans import prices as P
+from valorem.session import stored_once
 
 N_CLUSTERS = 4
 SEED = 7
@@ -68,7 +69,7 @@ def product_growth_clusters(means: DataFrame, k: int = N_CLUSTERS,
     """
     # One row per product; stored once so the several passes of the fit do
     # not aggregate the observations again.
-    profiles = growth_profiles(means).checkpoint()
+    profiles = stored_once(growth_profiles(means))
     features = [c for c in profiles.columns if c.startswith("y")]
     if not features:
         return profiles.select("product", F.lit(None).cast("int").alias("cluster"),
@@ -157,8 +158,7 @@ def price_anomaly_model(clean: DataFrame, train_until_year: int | None = None,
     """Fit on history (by default all years before the last), then score every row."""
     # The fit and the scoring read the clean rows about eight times; the
     # columns they need are stored once so the clean table is built once.
-    clean = clean.select("id", "category_code", "region_code", "date_from", "value",
-                         "year").checkpoint()
+    clean = stored_once(clean.select("id", "category_code", "region_code", "date_from", "value", "year"))
     if train_until_year is None:
         last = clean.agg(F.max("year")).first()[0]
         train_until_year = (last - 1) if last is not None else 0

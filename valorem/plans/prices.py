@@ -29,6 +29,7 @@ from valorem.operators.series import (
     running_total,
 )
 from valorem.plans.quality import clean_prices
+from valorem.session import stored_once
 from valorem.sources.tables import read_table
 
 BASKET = (111301, 114201)
@@ -248,7 +249,7 @@ def price_outliers(clean: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFram
     the clean rows are stored once first, so the clean table (an aggregate
     over all versions) is not rebuilt for each pass.
     """
-    clean = clean.select("id", "category_code", "year", "value").checkpoint()
+    clean = stored_once(clean.select("id", "category_code", "year", "value"))
     medians = exact_median(clean, ["category_code", "year"], "value")
     rows = clean.join(
         medians, ["category_code", "year"])
@@ -398,13 +399,12 @@ def late_arrival_report(prices: DataFrame, late_days: int = LATE_DAYS) -> DataFr
 
 
 def price_revision_report(prices: DataFrame) -> DataFrame:
-    versions = prices.dropDuplicates()
     ordered = F.struct("loaded_at", "value")
-    per_id = versions.groupBy("id").agg(
-        F.count_distinct("value").alias("n_values"),
+    per_id = prices.groupBy("id").agg(
+        (F.min("value") != F.max("value")).alias("revised"),
         F.min(ordered).alias("first"),
         F.max(F.struct("loaded_at", "value", "category_code", "date_to")).alias("final"))
-    revised = per_id.where(F.col("n_values") >= 2)
+    revised = per_id.where("revised")
     first = F.col("first.value")
     pct = F.when(first.isNotNull() & (first != 0),
                  F.abs(F.col("final.value") - first) / first * F.lit(100.0))

@@ -1,6 +1,7 @@
 """Entry points of the streaming jobs: each processes all available input, then
 returns the current result.  A job folder below the checkpoint root holds the
-stream checkpoint and the versioned result tables."""
+stream checkpoint and the versioned result tables.  Pass the ``run_id`` of an earlier
+run to resume it; without one, a new run starts from the first row."""
 
 from __future__ import annotations
 
@@ -12,21 +13,25 @@ from valorem.streaming.prices import stream_late_counts, stream_week_alerts, str
 from valorem.streaming.wages import stream_wage_by_industry_year
 
 
-def run_price_stream_weekly_means(spark: SparkSession, root: str) -> DataFrame:
-    return stream_weekly_means(spark, root, job_folder(spark, "price_stream_weekly_means"))
+def run_price_stream_weekly_means(spark: SparkSession, root: str,
+        run_id: str | None = None) -> DataFrame:
+    return stream_weekly_means(spark, root, job_folder(spark, "price_stream_weekly_means", run_id))
 
 
-def run_price_stream_weekly_late_counts(spark: SparkSession, root: str) -> DataFrame:
-    return stream_late_counts(spark, root, job_folder(spark, "price_stream_weekly_late_counts"))
+def run_price_stream_weekly_late_counts(spark: SparkSession, root: str,
+        run_id: str | None = None) -> DataFrame:
+    return stream_late_counts(spark, root, job_folder(spark, "price_stream_weekly_late_counts", run_id))
 
 
-def run_price_stream_week_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return stream_week_alerts(spark, root, job_folder(spark, "price_stream_week_alerts"))
+def run_price_stream_week_alerts(spark: SparkSession, root: str,
+        run_id: str | None = None) -> DataFrame:
+    return stream_week_alerts(spark, root, job_folder(spark, "price_stream_week_alerts", run_id))
 
 
-def run_wage_stream_by_industry_year(spark: SparkSession, root: str) -> DataFrame:
+def run_wage_stream_by_industry_year(spark: SparkSession, root: str,
+        run_id: str | None = None) -> DataFrame:
     return stream_wage_by_industry_year(spark, root,
-                                        job_folder(spark, "wage_stream_by_industry_year"))
+                                        job_folder(spark, "wage_stream_by_industry_year", run_id))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, skew handling splits hot partitions,
@@ -81,11 +81,25 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """Modification time of a file as its storage reports it, in milliseconds."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).getModificationTime()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept below the checkpoint root, which is set if need be."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker folder (idempotent)."""
     fs, jpath = _fs(spark, path)

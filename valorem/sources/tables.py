@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from valorem.session import modified_at
 from valorem.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
@@ -16,9 +18,12 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-# Stored schemas already compared with the declared ones in this process,
-# by path, modification time and declared schema.
-_CHECKED: set[tuple[str, float | None, str]] = set()
+# Files already compared with the declared schema in this process, by path,
+# modification time and declared schema.
+_CHECKED: set[tuple[str, int, str]] = set()
+
+# Footers read side by side.
+FOOTER_THREADS = 16
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,24 +49,37 @@ def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` with its declared schema.
 
-    The stored schema (parquet footers only, no data) is compared with the
-    declared one first, because reading with an explicit schema alone would
-    turn a missing column into NULLs instead of failing.
+    The stored schema of every file is compared with the declared one first,
+    because reading with an explicit schema alone would turn a missing column
+    into NULLs instead of failing.
     """
     declared = schema or SCHEMAS[name]
     path = table_path(root, name)
-    key = (path, _modified(path), declared.json())
-    if key not in _CHECKED:
-        check_schema(name, declared, spark.read.parquet(path).schema)
-        _CHECKED.add(key)
+    check_files(spark, path, name, declared)
     return spark.read.schema(declared).parquet(path)
 
 
-def _modified(path: str) -> float | None:
-    try:
-        return os.stat(path).st_mtime
-    except OSError:
-        return None
+def check_files(spark: SparkSession, path: str, name: str, declared: StructType) -> None:
+    """Fail if any file of the table lacks a declared column or has another type.
+
+    Only footers are read, and those of unchanged files once per process.
+    """
+    stored = spark.read.parquet(path)
+    files = stored.inputFiles()
+    if not files:
+        check_schema(name, declared, stored.schema)
+
+    def check(file: str) -> None:
+        key = (file, modified_at(spark, file), declared.json())
+        if key not in _CHECKED:
+            # Below the table's folder, columns may also be named by the path.
+            found = (stored if len(files) == 1
+                     else spark.read.option("basePath", path).parquet(file))
+            check_schema(name, declared, found.schema)
+            _CHECKED.add(key)
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        list(pool.map(check, files))
 
 
 def read_tables(spark: SparkSession, root: str,
@@ -76,16 +94,23 @@ def publish_views(frames: Mapping[str, DataFrame]) -> list[str]:
     return list(frames)
 
 
+def count_read_rows(frame: DataFrame) -> Column:
+    """Row count that depends on a checksum of all columns, so that none is pruned."""
+    checksum = F.bit_xor(F.xxhash64(*frame.columns))
+    return F.when(checksum.isNull(), F.lit(0)).otherwise(F.count(F.lit(1))).cast("long")
+
+
 def load_reference_tables(spark: SparkSession, root: str) -> DataFrame:
     """Read all eleven tables, register them as views and report what was loaded.
 
-    One row per table with its stored row count and column count.  The counts
-    are one global aggregate per table, unioned into a single job.
+    One row per table with its row count and column count.  The counts are one
+    global aggregate per table, unioned into a single job.  Every column is read
+    on the way, so a damaged file fails here and not in a later analysis.
     """
     frames = read_tables(spark, root)
     publish_views(frames)
     reports = [
-        frame.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        frame.agg(count_read_rows(frame).alias("n_rows")).select(
             F.lit(name).alias("table_name"),
             F.col("n_rows"),
             F.lit(len(frame.columns)).cast("int").alias("n_columns"),
@@ -98,10 +123,6 @@ def load_reference_tables(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def load_reference_tables_query(spark: SparkSession, root: str) -> DataFrame:
-    return load_reference_tables(spark, root)
-
-
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       files_per_batch: int = 1) -> DataFrame:
     """Table ``name`` as a stream with its declared schema, oldest files first.
@@ -113,6 +134,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     from valorem.session import is_folder
 
     path = table_path(root, name)
+    check_files(spark, path, name, SCHEMAS[name])
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", "false"))

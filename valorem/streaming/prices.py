@@ -36,7 +36,7 @@ from valorem.operators.joins import checked_broadcast
 from valorem.operators.upsert import BLOCK, DEFAULT_BLOCK_SIZE
 from valorem.session import path_exists
 from valorem.sources.tables import read_table, read_table_stream
-from valorem.streaming.versions import latest_version_of, newest_version, write_version
+from valorem.streaming.versions import earlier_versions, latest_version_of, newest_version, write_version
 
 LATE_DAYS = 30
 JUMP = 0.20
@@ -225,12 +225,12 @@ class _WeeklyFold:
         if self.national_only:
             alerts_dir = os.path.join(self.folder, "alerts")
             emitted_dir = os.path.join(self.folder, "emitted")
-            prev_alerts = newest_version(spark, alerts_dir, before=batch_id)
+            emitted = earlier_versions(spark, emitted_dir, before=batch_id)
             alerts = week_alerts(latest_version_of(spark, sums_dir, batch_id), self.jump)
             write_version(alerts, alerts_dir, batch_id)
             new = latest_version_of(spark, alerts_dir, batch_id)
-            if prev_alerts is not None:
-                new = new.join(prev_alerts.select("category_code", "week_start"),
+            if emitted is not None:
+                new = new.join(emitted.select("category_code", "week_start"),
                                ["category_code", "week_start"], "left_anti")
             # Alerts raised for the first time in this batch: the emission log.
             write_version(new, emitted_dir, batch_id)

@@ -44,6 +44,12 @@ def newest_version(spark: SparkSession, folder: str, before: int | None = None)
     return spark.read.parquet(version_path(folder, versions[-1]))
 
 
+def earlier_versions(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    """The rows of all versions committed before batch ``before``, or None."""
+    paths = [version_path(folder, v) for v in committed_versions(spark, folder) if v < before]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def latest_version_of(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     """The version written by batch ``batch_id``."""
     return spark.read.parquet(version_path(folder, batch_id))
