@@ -1,11 +1,13 @@
 """Repeated passages are removed exactly as a comparison of all byte strings says."""
 
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import texts_of
-from valorem.llm.repeats import PASSAGE_BYTES, remove_repeats
+from valorem.llm.repeats import PASSAGE_BYTES, longest_previous_factors, remove_repeats
 
 
 def brute_force(texts: dict, keep_first: bool) -> dict[int, bytes]:
@@ -39,6 +41,21 @@ def test_equals_brute_force(docs, keep_first, max_contexts):
         assert removed + len(row.kept) == len((row.text or "").encode())
 
 
+@pytest.mark.parametrize("size", [8, 11, 16, 30])
+def test_longest_previous_factors(size):
+    rng = random.Random(size)
+    for letters in (b"a", b"ab", b"ab\0"):
+        data = bytes(rng.choices(letters, k=90))
+        places = np.array([at for at in range(len(data) - size + 1) if rng.random() < 0.8])
+        lengths, sources = longest_previous_factors(data, places, size)
+        for k, place in enumerate(places):
+            matches = [next((n for n in range(size) if data[place + n] != data[before + n]), size)
+                       for before in places[:k]]
+            assert lengths[k] == max(matches, default=0)
+            if lengths[k]:
+                assert matches[list(places).index(sources[k])] == lengths[k]
+
+
 def test_whole_characters_stay(spark):
     passage = "é" * 150
     rows = [(1, "a" + passage), (2, "bb" + passage), (3, "x" + passage[:120])]

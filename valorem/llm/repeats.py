@@ -26,7 +26,7 @@ ANCHOR_BYTES = 80
 # its contexts could outgrow one task.
 MAX_CONTEXTS = 10_000
 # Bytes of contexts whose suffixes are sorted at once.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 20
 # Starts of passages that are looked at in one go; positions fit into 20 bits.
 BLOCK_STARTS = 1 << 19
 POSITION_BITS = 20
@@ -160,45 +160,83 @@ def list_passages(size: int):
     return scan
 
 
-def suffix_classes(data: bytes, size: int) -> np.ndarray:
-    """Rank of every suffix by its first ``size`` bytes; equal beginnings rank equally.
+def ranked_suffixes(data: bytes, size: int) -> list[tuple[int, np.ndarray]]:
+    """Ranks of all suffixes by their first 1, 2, 4 and more bytes, and last by ``size``.
 
-    Ranks by eight bytes are combined into ranks by sixteen, and so on.
+    Suffixes with equal beginnings rank equally. Ranks by twice as many bytes follow
+    from the rank of a suffix and that of the suffix right behind these bytes.
     """
-    codes = np.frombuffer(data + bytes(8), np.uint8).astype(np.uint64)
-    count = len(data)
-    words = np.zeros(count, np.uint64)
-    for at in range(8):
-        words = words << np.uint64(8) | codes[at:at + count]
-    ranks, reach = np.unique(words, return_inverse=True)[1], 8
-    while reach < size:
-        shift = min(reach, size - reach)
-        following = np.append(ranks[shift:] + 1, np.zeros(min(shift, count), np.int64))
-        ranks = np.unique(ranks * (count + 1) + following, return_inverse=True)[1]
-        reach += shift
-    return ranks
+    levels = [(1, np.frombuffer(data, np.uint8).astype(np.uint64))]
+    while (reach := levels[-1][0]) < size:
+        ranks, shift = levels[-1][1], min(reach, size - reach)
+        following = np.append(ranks[shift:], np.zeros(min(shift, len(ranks)), ranks.dtype))
+        if reach < 8:
+            ranks = ranks << np.uint64(8 * shift) | following
+        else:
+            ranks = ranks.astype(np.int64) * (len(data) + 1) + following
+        if reach + shift >= 8:
+            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.int32)
+        levels.append((reach + shift, ranks))
+    return levels
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """The nearest smaller value before each one, or -1. No value may be negative.
+
+    Minima over windows of 1, 2, 4 and more values let every search skip the largest
+    windows that hold no smaller value.
+    """
+    least = [np.pad(values.astype(np.int32), (1, 0), constant_values=-1)]
+    while (width := 1 << len(least) - 1) < len(values):
+        least.append(np.minimum(least[-1], np.pad(least[-1][:-width], (width, 0), constant_values=-1)))
+    at = np.arange(len(values))
+    for level in reversed(range(len(least))):
+        at -= (least[level][at] > values).astype(np.int64) << level
+    return least[0][at]
+
+
+def common_bytes(levels: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of the common beginning of the suffixes at ``a`` and ``b``, up to the last level."""
+    size, last = levels[-1][0], len(levels[0][1]) - 1
+    length = np.zeros(len(a), np.int64)
+    for reach, ranks in reversed(levels):
+        length += reach * (ranks[np.minimum(a + length, last)] == ranks[np.minimum(b + length, last)])
+    return np.minimum(length, size)
+
+
+def longest_previous_factors(data: bytes, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``places``, the longest match that starts at an earlier one, and where.
+
+    In suffix order, the longest earlier match of a suffix starts at the nearest
+    smaller position before it or after it. Lengths end at ``size``, which every
+    suffix at ``places`` must have; without a match the length is 0.
+    """
+    levels = ranked_suffixes(data, size)
+    order = np.argsort(levels[-1][1][places], kind="stable")
+    suffixes = places[order]
+    lengths, sources = np.zeros(len(places), np.int64), np.full(len(places), -1)
+    for smaller in (previous_smaller(suffixes), previous_smaller(suffixes[::-1])[::-1]):
+        common = np.where(smaller < 0, 0, common_bytes(levels, suffixes, smaller))
+        longer = common > lengths[order]
+        lengths[order[longer]], sources[order[longer]] = common[longer], smaller[longer]
+    return lengths, sources
 
 
 def earlier_matches(contexts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the joined contexts, whether its passage occurs before, and at all.
 
-    In suffix order, with equal passages ordered by position, the previous smaller
-    position with the longest common beginning is the neighbour. The longest
-    previous factor of a passage is therefore at least ``size`` exactly if its
-    neighbour holds the same passage. Bytes too close to the end of their context
-    start no passage.
+    Bytes too close to the end of their context start no passage.
     """
     ends = np.cumsum([len(context) for context in contexts])
     starts = np.ones(ends[-1], bool)
     for end in ends:
         starts[end - size + 1:end] = False
     places = np.flatnonzero(starts)
-    classes = suffix_classes(b"".join(contexts), size)[places]
-    order = np.argsort(classes, kind="stable")
-    same = classes[order][1:] == classes[order][:-1]
-    earlier, repeated = np.zeros(ends[-1], bool), np.zeros(ends[-1], bool)
-    earlier[places[order[1:][same]]] = True
-    repeated[places[order[1:][same]]] = repeated[places[order[:-1][same]]] = True
+    lengths, sources = longest_previous_factors(b"".join(contexts), places, size)
+    earlier = np.zeros(ends[-1], bool)
+    earlier[places[lengths >= size]] = True
+    repeated = earlier.copy()
+    repeated[sources[lengths >= size]] = True
     return earlier, repeated
 
 
@@ -312,7 +350,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", size: int = PASSAGE_BYT
 
     Runs of passages that are equal as a whole are counted by hash. Only where runs
     under the same anchor differ are their contexts brought together, a few hundred
-    bytes each, and searched with a suffix array for passages with an earlier match.
+    bytes each, and searched by longest previous factors for earlier matches.
     An anchor with more than ``max_contexts`` different runs is too crowded for one
     task; its passages are counted one by one instead.
     """
