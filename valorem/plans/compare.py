@@ -7,7 +7,7 @@ inward when a bound year lacks such rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valorem.functions import sqltext as sql
@@ -131,13 +131,13 @@ def real_wage_index(wages_by_year: DataFrame, levels: DataFrame) -> DataFrame:
     In a later year with a level of zero the real index is NULL.
     """
     both = wages_by_year.join(levels.where(F.col("price_level").isNotNull()), "year")
-    base_year = both.where(F.col("price_level") != 0).agg(F.min("year")).scalar()
-    base = both.where(F.col("year") == base_year).select(
-        F.col("wage").alias("bw"), F.col("price_level").alias("bl"))
-    # ``base`` is one row at most, so joining it to every year adds two columns.
-    rows = both.where(F.col("year") >= base_year).join(F.broadcast(base), how="inner")
-    wage_index = F.try_divide(F.col("wage").cast("double"), F.col("bw").cast("double")) * 100.0
-    price_index = F.col("price_level").cast("double") / F.col("bl").cast("double") * 100.0
+    # One row per year, so a window without a key is small.
+    so_far = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.col("price_level") != 0, F.struct("wage", "price_level"))
+    rows = both.withColumn("base", F.first(start, ignorenulls=True).over(so_far)).where("base is not null")
+    wage_index = F.try_divide(F.col("wage").cast("double"), F.col("base.wage").cast("double")) * 100.0
+    price_index = F.try_divide(F.col("price_level").cast("double"),
+                               F.col("base.price_level").cast("double")) * 100.0
     return rows.select("year", wage_index.alias("wage_index"), price_index.alias("price_index"),
                        (F.try_divide(wage_index, price_index) * 100.0).alias("real_wage_index"))
 
