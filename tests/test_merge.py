@@ -1,5 +1,6 @@
 """Incremental merge by month equals the full clean table, also after restarts."""
 
+import glob
 import os
 import tempfile
 
@@ -26,7 +27,7 @@ def as_set(df):
 def test_merge_equals_full_ingest(spark, tables):
     prices, cats = tables
     folder = tempfile.mkdtemp(prefix="merge-")
-    merged = M.incremental_price_merge(spark, prices, cats, folder, block_size=4)
+    merged = M.incremental_price_merge(spark, prices, cats, folder)
     assert as_set(merged) == as_set(Q.clean_prices(prices, cats))
     # Months 2010-01, 2010-02 and 2010-03 were merged and marked; the staged copy is gone.
     assert list_names(spark, os.path.join(folder, "commits")) == ["2010-01", "2010-02", "2010-03"]
@@ -46,6 +47,25 @@ def test_restart_resumes_and_rerun_changes_nothing(spark, tables):
         as_set(Q.clean_prices(prices, cats))
 
 
+def test_a_month_touches_no_earlier_part(spark, tables):
+    prices, _ = tables
+    folder = tempfile.mkdtemp(prefix="merge-")
+
+    def files() -> dict[str, int]:
+        found = glob.glob(f"{folder}/versions/**/*.parquet", recursive=True)
+        return {name: os.stat(name).st_mtime_ns for name in found}
+
+    # Ids far apart, each with a correction in every later month.
+    spread = prices.withColumn("id", F.col("id") * 1_000_003)
+    M.merge_price_batches(spark, spread.where(F.month("loaded_at") == 1), folder)
+    before = files()
+    M.merge_price_batches(spark, spread, folder)
+    after = files()
+    assert before and before.items() <= after.items()
+    added = spark.read.parquet(*(after.keys() - before.keys())).count()
+    assert added <= spread.where(F.month("loaded_at") > 1).count()
+
+
 def test_valid_id_whose_correction_fails_is_removed(spark, tables):
     prices, cats = tables
     folder = tempfile.mkdtemp(prefix="merge-")

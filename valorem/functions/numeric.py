@@ -47,11 +47,6 @@ def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     return F.round(quotient, places).cast(f"decimal(18,{places})")
 
 
-def round_half_away(value: str | Column, places: int) -> Column:
-    """Round a decimal (or a double through its decimal text) half away from zero."""
-    return F.round(_col(value), places).cast(f"decimal(18,{places})")
-
-
 def forward_pct(next_value: Column, value: Column, places: int = 2) -> Column:
     """``(next / this - 1) * 100`` rounded; NULL if either is NULL or this is zero."""
     ratio = F.try_divide(next_value.cast("decimal(18,2)"), value.cast("decimal(18,2)"))

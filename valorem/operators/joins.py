@@ -5,36 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valorem.sources.schemas import SMALL_TABLE_MAX_ROWS
-
-
-# Outcome of each size check, by plan, so a code list is counted once per process.
-_SIZE_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = SMALL_TABLE_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so Spark falls back to a shuffled join (or adaptive execution
-    picks a broadcast from the runtime size).  Use it on stored code lists,
-    not on derived frames that would be computed twice.
-    """
-    key = (small.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKED:
-        _SIZE_CHECKED[key] = small.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(small) if _SIZE_CHECKED[key] else small
-
-
 def lookup(fact: DataFrame, codes: DataFrame, fact_key: str, code_key: str = "code",
            keep: dict[str, str] | None = None, how: str = "inner") -> DataFrame:
     """Join ``fact`` to a code list on exact key equality.
 
     ``keep`` maps code-list columns to output names.  With ``how="inner"``
-    NULL and unknown codes drop out, as in an inner equi-join.
+    NULL and unknown codes drop out, as in an inner equi-join.  No side is
+    marked for broadcast: Spark broadcasts a code list while its files are
+    small, and shuffles should it ever outgrow that.
     """
     keep = keep or {"name": "name"}
     dim = codes.select(F.col(code_key).alias("__code"),
                        *[F.col(src).alias(dst) for src, dst in keep.items()])
-    joined = fact.join(checked_broadcast(dim), fact[fact_key] == F.col("__code"), how)
+    joined = fact.join(dim, fact[fact_key] == F.col("__code"), how)
     return joined.drop("__code")

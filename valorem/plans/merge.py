@@ -1,15 +1,19 @@
-"""Incremental upsert of price observations into the clean price table.
+"""Incremental merge of price observations into the clean price table.
 
 Observations arrive over time: late rows for old weeks and corrections that
 reuse an id.  The merge takes them in batches of one calendar month of
-``loaded_at``, oldest first, and upserts each batch into a table that keeps
-per id the latest version (later ``loaded_at`` wins, then the larger value).
-The clean table is that table's valid rows, under the same checks as the
-full ingest, so an id whose latest correction fails a check drops out.
+``loaded_at``, oldest first.  Each month adds its own part to a table of
+versions and touches no earlier part, so a month costs what its own rows
+cost, however large the table has grown and wherever its ids lie.
+
+Readers take the latest version per id over all parts (later ``loaded_at``
+wins, then the larger value) in one aggregate.  The clean table is the valid
+rows among these, under the same checks as the full ingest, so an id whose
+latest correction fails a check drops out.
 
 A marker per merged month makes the job restartable: a rerun skips every
-month up to the last marker.  Merging is idempotent, so a month that was
-merged but not yet marked when the job stopped is merged again harmlessly.
+month up to the last marker.  A month that was added but not yet marked when
+the job stopped is added again, which changes no latest version.
 
 The input is read once per run: the rows of the months still to merge are
 copied below the job folder, partitioned by load month, so each batch reads
@@ -26,9 +30,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valorem.operators.upsert import DEFAULT_BLOCK_SIZE, read_latest, upsert_latest
+from valorem.operators.versions import latest_version
 from valorem.plans.quality import CLEAN_PRICES_SQL, clean_price_columns, with_price_reason
-from valorem.session import job_folder, list_names, make_marker, remove_own
+from valorem.session import job_folder, list_names, make_marker, path_exists, remove_own
 from valorem.sources.schemas import PRICE_OBS
 from valorem.sources.tables import read_table
 
@@ -56,10 +60,9 @@ def stage_by_month(spark: SparkSession, price_obs: DataFrame, folder: str,
     return staged, months
 
 
-def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str,
-                        block_size: int = DEFAULT_BLOCK_SIZE) -> list[str]:
-    """Upsert every month not yet merged, in order; return the months merged now."""
-    latest = os.path.join(folder, "latest")
+def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str) -> list[str]:
+    """Add every month not yet merged, in order; return the months merged now."""
+    versions = os.path.join(folder, "versions")
     commits = os.path.join(folder, "commits")
     done = list_names(spark, commits)
     last_done = done[-1] if done else ""
@@ -67,7 +70,8 @@ def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str,
     merged = []
     for month in months:
         batch = spark.read.schema(PRICE_OBS).parquet(os.path.join(staged, f"{MONTH}={month}"))
-        upsert_latest(spark, latest, batch, "id", VERSION_ORDER, block_size)
+        (latest_version(batch, "id", VERSION_ORDER)
+         .write.mode("append").parquet(os.path.join(versions, f"{MONTH}={month}")))
         make_marker(spark, os.path.join(commits, month))
         merged.append(month)
     remove_own(spark, staged)
@@ -75,16 +79,17 @@ def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str,
 
 
 def merged_clean_prices(spark: SparkSession, folder: str, categories: DataFrame) -> DataFrame:
-    """The clean table: valid rows of the latest-version table."""
-    latest = read_latest(spark, os.path.join(folder, "latest"), PRICE_OBS)
-    if latest is None:
-        latest = spark.createDataFrame([], PRICE_OBS)
+    """The clean table: the latest version per id over all merged months, if it is valid."""
+    path = os.path.join(folder, "versions")
+    versions = (spark.read.schema(PRICE_OBS).parquet(path).select(*PRICE_OBS.fieldNames())
+                if path_exists(spark, path) else spark.createDataFrame([], PRICE_OBS))
+    latest = latest_version(versions, "id", VERSION_ORDER)
     return clean_price_columns(with_price_reason(latest, categories))
 
 
 def incremental_price_merge(spark: SparkSession, price_obs: DataFrame, categories: DataFrame,
-                            folder: str, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    merge_price_batches(spark, price_obs, folder, block_size)
+                            folder: str) -> DataFrame:
+    merge_price_batches(spark, price_obs, folder)
     return merged_clean_prices(spark, folder, categories)
 
 

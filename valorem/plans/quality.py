@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from valorem.operators.joins import checked_broadcast
 from valorem.operators.versions import first_failure, latest_version
 from valorem.session import job_folder
 from valorem.sources.schemas import PAYROLL, PRICE_OBS
@@ -40,7 +39,7 @@ def latest_price_versions(price_obs: DataFrame) -> DataFrame:
 
 def _known(df: DataFrame, codes: DataFrame, column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: is ``column`` present in ``codes.code``."""
-    dim = checked_broadcast(codes.select(F.col("code").alias("__code")).distinct())
+    dim = codes.select(F.col("code").alias("__code")).distinct()
     joined = df.join(dim, df[column] == F.col("__code"), "left")
     return joined.withColumn(flag, F.col("__code").isNotNull()).drop("__code")
 
@@ -98,13 +97,6 @@ def checked_payroll(payroll: DataFrame, branches: DataFrame, value_types: DataFr
     return rows.withColumn("reason", reason).drop("__vt", "__unit", "__calc", "__ind")
 
 
-def clean_payroll(payroll: DataFrame, branches: DataFrame, value_types: DataFrame,
-                  units: DataFrame, calculations: DataFrame) -> DataFrame:
-    """Distinct payroll rows whose codes are known; no wage floor is applied here."""
-    checked = checked_payroll(payroll, branches, value_types, units, calculations)
-    return checked.where(F.col("reason").isNull()).select(*PAYROLL.fieldNames())
-
-
 def payroll_quarantine(payroll: DataFrame, branches: DataFrame, value_types: DataFrame,
                        units: DataFrame, calculations: DataFrame) -> DataFrame:
     checked = checked_payroll(payroll, branches, value_types, units, calculations)
@@ -120,10 +112,11 @@ def write_table_pair(clean: DataFrame, rejected: DataFrame, folder: str,
     """
     clean_path = os.path.join(folder, "clean")
     rejected_path = os.path.join(folder, "quarantine")
-    writer = clean.write.mode("overwrite")
+    writer = clean.write
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(clean_path)
+        # Few tasks then write each partition; a large one is split among several.
+        writer = clean.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.mode("overwrite").parquet(clean_path)
     rejected.write.mode("overwrite").parquet(rejected_path)
     return clean_path, rejected_path
 

@@ -90,7 +90,3 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
-
-# Code lists and country tables are small and do not grow with the facts;
-# these row bounds are checked before such a table is broadcast.
-SMALL_TABLE_MAX_ROWS = 100_000

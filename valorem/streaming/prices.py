@@ -32,14 +32,15 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
                                StringType, StructField, StructType, TimestampNTZType)
 
 from valorem.functions.numeric import VALUE_DECIMAL
-from valorem.operators.joins import checked_broadcast
-from valorem.operators.upsert import BLOCK, DEFAULT_BLOCK_SIZE
 from valorem.session import path_exists
 from valorem.sources.tables import read_table, read_table_stream
 from valorem.streaming.versions import earlier_versions, latest_version_of, newest_version, write_version
 
 LATE_DAYS = 30
 JUMP = 0.20
+# The stored versions are partitioned by ``id div block size``.
+BLOCK = "block"
+DEFAULT_BLOCK_SIZE = 1 << 20
 
 GROUP = ["category_code", "region_code", "week_start"]
 
@@ -57,7 +58,7 @@ def tag_rows(rows: DataFrame, categories: DataFrame, late_days: int = LATE_DAYS)
     rows never take part in the versions.  ``counted``: the row's values can
     count towards a mean.
     """
-    known = checked_broadcast(categories.select(F.col("code").alias("__code")).distinct())
+    known = categories.select(F.col("code").alias("__code")).distinct()
     tagged = rows.join(known, rows["category_code"] == F.col("__code"), "left")
     deadline = F.col("date_to") + F.make_interval(days=F.lit(late_days))
     late = F.col("date_to").isNotNull() & (F.col("loaded_at") > deadline)
