@@ -52,6 +52,18 @@ def test_items_cut_from_documents(spark, docs):
     check(docs, items, spark)
 
 
+def test_characters_whose_bytes_look_like_spaces(spark):
+    # Made-up texts. The UTF-8 bytes of these characters include 0xA0 or 0x85.
+    odd = ["no\u00a0break", "voil\u00e0", "\u0441\u0445\u0435\u043c\u0430", "\u5165\u53e0\u4e05" * 20, "\u2026"]
+    plain = [f"word{i}" for i in range(30)]
+    mixed = [word for pair in zip(plain, odd * 4) for word in pair]
+    items = [("plain", " ".join(plain)), ("mixed", " ".join(mixed)), ("short", " ".join(odd))]
+    texts = [" ".join([*before, *passage, "end"]) for before in ([], odd, odd * 9)
+             for passage in (plain, mixed, plain[5:18], mixed[7:20], odd)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    check(docs, items, spark)
+
+
 def test_large_benchmark_takes_several_passes(spark, made_up_docs, monkeypatch):
     monkeypatch.setattr(contamination, "AUTOMATON_BYTES", 400)
     texts = sorted((k, t) for k, t in texts_of(made_up_docs).items() if t)

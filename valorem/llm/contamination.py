@@ -49,9 +49,10 @@ class ItemSearch:
         block = window // 2 + 1
         places = defaultdict(list)
         for item_id, raw in items:
-            words = spaced_words(raw).split()
-            if not words:
+            spaced = spaced_words(raw)
+            if spaced == " ":
                 continue
+            words = word_list(spaced)
             number = len(self.items)
             self.items.append((item_id, words))
             if len(words) < window:
@@ -69,7 +70,7 @@ class ItemSearch:
         matches = list(self.automaton.iter(spaced)) if self.items else []
         if not matches:
             return set(), []
-        starts, words = word_starts(spaced), spaced.split()
+        starts, words = word_starts(spaced), word_list(spaced)
         found, runs, reached = set(), [], {}
         for end, (length, where) in matches:
             at = int(np.searchsorted(starts, end - length + 1))
@@ -91,6 +92,15 @@ class ItemSearch:
         return found, merge_runs(runs)
 
 
+def word_list(spaced: str) -> list[str]:
+    """The words of :func:`spaced_words`, which must have some.
+
+    Only the plain space separates them: bytes of longer characters may look like
+    other white space, which ``split()`` would cut at.
+    """
+    return spaced[1:-1].split(" ")
+
+
 def merge_runs(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(runs):
