@@ -11,8 +11,23 @@ from tests.llm.conftest import texts_of
 from valorem.llm.packing import default_ranks_file, pack_documents
 
 
+def load_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_spelled_out_end_mark_is_one_token(spark):
+    # Made-up texts.
+    texts = ["<|endoftext|>", "one  <|endoftext|>  two", "a<|endoftext|><|endoftext|>\n\n b",
+             "<|endoftext|", "<|ENDOFTEXT|> <|end|>", "don<|endoftext|>'t"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.ids for row in pack_documents(docs, default_ranks_file()).collect()}
+    tokenizer = load_tokenizer()
+    assert found == {key: [*tokenizer.encode(text).ids, 0] for key, text in enumerate(texts)}
+    assert found[0] == [50256, 0]
+
+
 def test_windows_hold_every_token(docs):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = load_tokenizer()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in pack_documents(docs, default_ranks_file()).collect():
         pieces[row.doc_id].append(row)

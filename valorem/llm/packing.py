@@ -26,6 +26,8 @@ MERGE_ROWS = 100_000
 # How the vocabulary's authors cut text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+# Spelled out in a text, it is one token, numbered after all others.
+END_MARK = "<|endoftext|>"
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, "
           "window long, offset long, is_open boolean")
@@ -40,7 +42,7 @@ def load_encoder(ranks_file: str):
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in (line.split() for line in lines if line.strip())}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={END_MARK: len(ranks)})
 
 
 class OpenWindows:
@@ -111,7 +113,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, key: str = "doc_id",
             types = types or batch.schema.field("key").type
             for doc, raw in zip(batch.column("key").to_pylist(), texts):
                 ids = np.append(encoder.encode_to_numpy(raw.decode("utf-8", "replace"),
-                                                        disallowed_special=()),
+                                                        allowed_special="all"),
                                 np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), window):
                     part = ids[start:start + window]
