@@ -41,6 +41,25 @@ def test_disguised_words_are_restored(spark):
     assert spaced_letters(b"such g r o m b a l here") == {"grombal"}
 
 
+def test_spaced_words_are_restored(spark):
+    # Invented words in made-up texts.
+    rng = random.Random(2)
+    plain = ["grombal", "stone", "river", "window", "you", "are", "a"]
+    rows = [(" ".join(rng.choices(plain, k=50)),) for _ in range(60)]
+    restorer = Restorer(count_letters(spark.createDataFrame(rows, "text string")))
+    for text, words in {
+        "you are a g r o m b a l": {"you", "are", "a", "grombal"},
+        "g r o m b a l s t o n e": {"grombal", "stone"},
+        "y o u a r e a g r o m b a l": {"you", "are", "a", "grombal"},
+        "window g  r  o  m  b  a  l": {"window", "grombal"},
+        "g     r     o     m     b     a     l": {"grombal"},
+        "a gro mb al": {"a", "grombal"},
+        "ag rom bal": {"a", "grombal"},
+        "a_g_r_0_m_b_4_l": {"a", "grombal"},
+    }.items():
+        assert words <= restorer.words(text.encode()), text
+
+
 def test_texts_without_letters_have_no_language(spark):
     rows = [(1, None), (2, ""), (3, "12 34 !"), (4, "ab cd")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

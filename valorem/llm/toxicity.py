@@ -35,6 +35,8 @@ LOOKALIKES = {
 }
 # Costs of the noisy channel in nats.
 SWAP_COST, DROP_COST, REPEAT_COST = 1.0, 2.0, 0.2
+# A gap between lone letters is rarely a word's end, and an end without a gap is rarer still.
+END_COST, SPLIT_COST = 1.0, 5.0
 
 # Letters are 1 to 26, non-ASCII bytes 27, everything else 0.
 SYMBOLS = 28
@@ -48,50 +50,56 @@ PUNCTUATION = ".,;:?\"'`´()[]{}<>/\\~^=-_%&#"
 SAME_TAIL = re.compile(r"([^\w\s])\1+$|^([^\w\s])\2+")
 LETTER_RUNS = re.compile(r"[^\W\d_]+")
 TRIPLED = re.compile(r"(.)\1\1+")
+# Neighbouring tokens of at most three characters: a word may be written in such parts.
+SIGNS = r"\w@$!|+(€*"
+GAPS = re.compile(rf"[^{SIGNS}]+")
+SHORT_RUNS = re.compile(
+    rf"(?<![{SIGNS}])[{SIGNS}]{{1,3}}(?:[^{SIGNS}]+[{SIGNS}]{{1,3}}(?![{SIGNS}]))+")
 # Lengths of word beginnings that are judged beside whole words.
 STEM_LETTERS = (4, 5)
 # Strength of the pull of all weights towards zero.
 PENALTY = 0.1
 # Restored words that a task remembers.
 MEMORY_WORDS = 500_000
+MEMORY_LETTERS = 40
 
 
 def count_letters(docs: DataFrame) -> np.ndarray:
-    """How often each three letters follow one another in all texts.
+    """How often each four letters follow one another in all texts.
 
     Every task adds up its own texts, so the result is one small array however many
     documents there are.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 3, np.int64)
+        total = np.zeros(SYMBOLS ** 4, np.int64)
         for _, texts in text_slices(batches):
-            codes = np.frombuffer(b" ".join([b"", *texts, b""]).translate(LETTER_TABLE), np.uint8)
-            codes = codes.astype(np.uint16)
-            triples = codes[:-2] * SYMBOLS ** 2 + codes[1:-1] * SYMBOLS + codes[2:]
-            total += np.bincount(triples, minlength=SYMBOLS ** 3)
+            codes = np.frombuffer(b"  ".join([b"", *texts, b""]).translate(LETTER_TABLE), np.uint8)
+            pairs = codes[:-1].astype(np.int32) * SYMBOLS + codes[1:]
+            total += np.bincount(pairs[:-2] * SYMBOLS ** 2 + pairs[2:], minlength=SYMBOLS ** 4)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["code", "n"])
 
-    counts = np.zeros(SYMBOLS ** 3)
+    counts = np.zeros(SYMBOLS ** 4)
     for row in (docs.select("text").transform(map_batches, count, "code long, n long")
                 .groupBy("code").agg(F.sum("n").alias("n")).collect()):
         counts[row["code"]] = row["n"]
-    return counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    return counts.reshape([SYMBOLS] * 4)
 
 
 class Restorer:
-    """Finds the most likely plain word behind a disguised one.
+    """Finds the most likely plain words behind disguised ones.
 
     The observed characters span a lattice: each may stand for itself, for letters
-    it looks like, or for nothing. The Viterbi search keeps the cheapest way to
-    every pair of last letters, adding the costs of the disguise to those of the
-    letters under the language model.
+    it looks like, or for nothing. In a run of short tokens a gap may be a word's end
+    or nothing, and words may also end where no gap is. The Viterbi search keeps the
+    cheapest way to every three last letters, adding the costs of the disguise to
+    those of the letters under the language model.
     """
 
     def __init__(self, counts: np.ndarray) -> None:
-        smoothed = counts + 0.1
-        costs = -np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
-        self.costs = costs.tolist()
+        shorter = counts.sum(axis=0) + 0.1
+        smoothed = counts + shorter / shorter.sum(axis=2, keepdims=True)
+        self.costs = (-np.log(smoothed / smoothed.sum(axis=3, keepdims=True))).ravel().tolist()
         self.known: dict[str, str] = {}
 
     def word(self, token: str) -> str:
@@ -99,7 +107,9 @@ class Restorer:
         if found is None:
             if len(self.known) >= MEMORY_WORDS:
                 self.known.clear()
-            found = self.known[token] = self.decode(token)
+            found = self.decode(self.choices(token))
+            if len(token) <= MEMORY_LETTERS:
+                self.known[token] = found
         return found
 
     @staticmethod
@@ -117,30 +127,62 @@ class Restorer:
                 lattice.append([("", 0.0), *((o, c + REPEAT_COST) for o, c in options if o)])
         return lattice
 
-    def decode(self, token: str) -> str:
-        code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
-        # From the last two letters to the cost so far and the letters so far.
-        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-        for options in self.choices(token):
-            following: dict[tuple[int, int], tuple[float, tuple]] = {}
-            for (a, b), (cost, letters) in paths.items():
+    @classmethod
+    def run_choices(cls, run: str) -> list[list[tuple[str, float]]]:
+        """The same for short tokens with one space, or two for a wider gap, between them."""
+        lattice: list[list[tuple[str, float]]] = []
+        wide, before = False, ""
+        for token in run.split(" "):
+            if not token:
+                wide = True
+                continue
+            if before:
+                drop, end = DROP_COST, 0.0
+                if len(before) == len(token) == 1:
+                    drop, end = (END_COST, 0.0) if wide else (0.0, END_COST)
+                lattice.append([("", drop), (" ", end)])
+            for at, options in enumerate(cls.choices(token)):
+                if at:
+                    lattice.append([("", 0.0), (" ", SPLIT_COST)])
+                lattice.append(options)
+            wide, before = False, token
+        return lattice
+
+    def decode(self, lattice: list[list[tuple[str, float]]]) -> str:
+        costs, kept = self.costs, SYMBOLS ** 2
+        # From the last three letters to the cost so far and the letters so far.
+        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
+        for options in lattice:
+            following: dict[int, tuple[float, tuple]] = {}
+            for last, (cost, letters) in paths.items():
                 for letter, price in options:
                     if letter:
-                        c = code(letter)
-                        state, total = (b, c), cost + price + self.costs[a][b][c]
-                        path = (letters, letter)
+                        code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
+                        total = cost + price + costs[last * SYMBOLS + code]
+                        state, path = last % kept * SYMBOLS + code, (letters, letter)
                     else:
-                        state, total, path = (a, b), cost + price, letters
+                        state, total, path = last, cost + price, letters
                     if state not in following or total < following[state][0]:
                         following[state] = (total, path)
             paths = following
-        _, path = min((cost + self.costs[a][b][0], path) for (a, b), (cost, path) in paths.items())
+        _, path = min(((cost + costs[last * SYMBOLS], path) for last, (cost, path) in paths.items()),
+                      key=lambda end: end[0])
         letters = []
         while path:
             path, letter = path
             letters.append(letter)
         return "".join(reversed(letters))
 
+    def run_words(self, run: str) -> list[str]:
+        """Words behind neighbouring short tokens, which may be parts of longer ones."""
+        run = GAPS.sub(lambda gap: " " if len(gap[0]) == 1 else "  ", run)
+        found = self.known.get(run)
+        if found is None:
+            found = self.decode(self.run_choices(run))
+            if len(run) <= MEMORY_LETTERS:
+                self.known[run] = found
+        return found.split()
+
     def words(self, raw: bytes) -> set[str]:
         """Distinct words of a text, each plain or restored."""
         text = raw.decode("utf-8", "replace").lower()
@@ -158,6 +200,9 @@ class Restorer:
             if core and (len(runs) != 1 or runs[0] != core or TRIPLED.search(core)):
                 words.add(self.word(core))
         words.update(self.word(joined) for joined in spaced_letters(raw))
+        for run in set(SHORT_RUNS.findall(text.replace("_", " "))):
+            if any(map(str.isalpha, run)):
+                words.update(self.run_words(run))
         words.discard("")
         return words
 
