@@ -6,7 +6,15 @@ import heapq
 import os
 import random
 
-from valorem.llm.archive import capture_history, merge_sorted, write_archives
+import pytest
+
+from valorem.llm.archive import (
+    capture_history,
+    merge_sorted,
+    parse_record,
+    record_bytes,
+    write_archives,
+)
 
 SCHEMA = "page_id long, url string, html string, captured_at string"
 
@@ -42,6 +50,16 @@ def test_sample_pages_all_come_back(spark, sample_root, tmp_path):
     assert sorted(row.page_id for row in found) == sorted(r.page_id for r in pages.select("page_id").collect())
 
 
+def test_damaged_payload_is_noticed():
+    payload = b"<p>made up, and damaged on purpose</p>"
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    record = record_bytes(1, "http://a.example/", None, payload, digest, None)
+    assert parse_record("a", 0, record)[6:8] == (len(payload), digest)
+    for damaged in (record.replace(b"made", b"Made"), record[:-9]):
+        with pytest.raises(ValueError, match="differs"):
+            parse_record("a", 0, damaged)
+
+
 def test_no_pages(spark, tmp_path):
     assert captures_of(spark.createDataFrame([], SCHEMA), f"file://{tmp_path}/warc") == []
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import re
 import zlib
@@ -143,16 +145,24 @@ def read_members(data: bytes, step: int = 1 << 14) -> Iterator[tuple[int, bytes]
 
 
 def parse_record(archive: str, position: int, record: bytes) -> tuple:
-    """The index entry of a record, in the order of ``CAPTURES``."""
+    """The index entry of a record, in the order of ``CAPTURES``.
+
+    A stored payload must have the length and digest that its headers name.
+    """
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda name: int(found[1]) if (
         found := re.search(r":(-?\d+)>", fields.get(name, ""))) else None
     url = fields.get("WARC-Target-URI")
-    size = int(re.search(rb"Content-Length: (\d+)", block)[1])
+    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
+    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response":
+        found = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if found != (size, digest):
+            raise ValueError(f"the payload at {position} in {archive} differs from its headers")
     return (url_key(url), fields["WARC-Date"], number("WARC-Record-ID"), url, fields["WARC-Type"],
-            number("WARC-Refers-To"), size, fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            archive, position)
+            number("WARC-Refers-To"), size, digest, archive, position)
 
 
 def entry_order(entry: tuple) -> tuple:
