@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ PART_SHIFT = np.uint64(62)
 # Text bytes that are hashed at once, and words whose phrases are counted together.
 HASH_BYTES = 1 << 20
 COUNT_WORDS = 1 << 20
+# Different phrases that a task counts before it hands them on.
+COUNT_PHRASES = 200_000
 
 # Lower-cases A-Z. Pieces end at these bytes, words also at spaces and tabs.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -91,7 +94,7 @@ class Listed:
         slot = F.pmod("phrase", F.lit(FILTER_BITS))
         found = (phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("bucket"))
                  .agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits")))
-        for row in found.toLocalIterator():
+        for row in found.collect():
             at = row["bucket"] * BITMAP_BITS // 8
             self.bits[at:at + BITMAP_BITS // 8] |= np.frombuffer(row["bits"], np.uint8)
 
@@ -139,30 +142,35 @@ def count_hashes(sizes: tuple[int, ...], listed) -> object:
 def count_phrases(listed):
     """Occurrences of every listed phrase; a null phrase stands for all words."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
+        hasher, names, counts = Hasher(), {}, Counter()
+
+        def counted() -> pa.RecordBatch:
+            groups, phrases, sizes = zip(*(names[key] for key in counts))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(groups, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                 pa.array(sizes, pa.int32()), pa.array(counts.values(), pa.int64())],
+                ["group", "phrase", "size", "n"])
+
         for batch, texts in text_slices(batches, HASH_BYTES):
-            words, names = Words(texts, hasher), batch.column("group")
-            groups = group_codes(names)[words.texts]
-            owners, phrases, sizes, counts = [], [], [], []
-            per_text = np.bincount(words.texts, minlength=len(texts))
-            owners.append(np.arange(len(texts)))
-            phrases += [None] * len(texts)
-            sizes.append(np.zeros(len(texts), np.int64))
-            counts.append(per_text)
+            words, owners = Words(texts, hasher), batch.column("group").to_pylist()
+            groups = group_codes(batch.column("group"))[words.texts]
+            for at, n in enumerate(np.bincount(words.texts, minlength=len(texts)).tolist()):
+                names[owners[at]] = owners[at], None, 0
+                counts[owners[at]] += n
             for size in range(1, MAX_WORDS + 1):
                 hashes, whole = phrase_hashes(words.hashes, words.pieces, groups, size)
                 places = np.flatnonzero(whole & listed.value.holds(hashes))
-                _, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                first = places[first]
-                owners.append(words.texts[first])
-                phrases += [words.phrase(at, size) for at in first.tolist()]
-                sizes.append(np.full(len(first), size))
-                counts.append(n)
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(np.concatenate(owners))),
-                 pa.array(phrases, pa.binary()).cast(pa.string()),
-                 pa.array(np.concatenate(sizes).astype(np.int32)),
-                 pa.array(np.concatenate(counts).astype(np.int64))], ["group", "phrase", "size", "n"])
+                found, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
+                for key, at, times in zip(found.tolist(), places[first].tolist(), n.tolist()):
+                    if key not in names:
+                        names[key] = owners[words.texts[at]], words.phrase(at, size), size
+                    counts[key] += times
+            if len(counts) >= COUNT_PHRASES:
+                yield counted()
+                names.clear()
+                counts.clear()
+        if counts:
+            yield counted()
 
     return scan
 
