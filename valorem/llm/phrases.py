@@ -26,15 +26,15 @@ MIN_COUNT = 30
 # A phrase gives way to a longer one that accounts for this share of its places.
 COVERED_PERCENT = 80
 TOP_PHRASES = 2000
-# Parts of the corpus that are mined on their own. Hashes keep two bits for the part.
-PARTS = 4
+# Parts of the corpus that are mined on their own. The top bits of a hash name the part.
+PARTS = 2
 PART_SHIFT = np.uint64(62)
 
 # Text bytes that are hashed at once, and words whose phrases are counted together.
 HASH_BYTES = 1 << 20
-COUNT_WORDS = 1 << 20
+COUNT_WORDS = 2 << 20
 # Different phrases that a task counts before it hands them on.
-COUNT_PHRASES = 200_000
+COUNT_PHRASES = 400_000
 
 # Lower-cases A-Z. Pieces end at these bytes, words also at spaces and tabs.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -142,33 +142,32 @@ def count_hashes(sizes: tuple[int, ...], listed) -> object:
 def count_phrases(listed):
     """Occurrences of every listed phrase; a null phrase stands for all words."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, names, counts = Hasher(), {}, Counter()
+        hasher, group_of, phrase_of, counts = Hasher(), {}, {}, Counter()
 
         def counted() -> pa.RecordBatch:
-            groups, phrases, sizes = zip(*(names[key] for key in counts))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(groups, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                 pa.array(sizes, pa.int32()), pa.array(counts.values(), pa.int64())],
-                ["group", "phrase", "size", "n"])
+            groups = pa.array([group_of[key] for key in counts], pa.string())
+            found = pa.array([phrase_of.get(key) for key in counts], pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([groups, found, pa.array(counts.values(), pa.int64())],
+                                              ["group", "phrase", "n"])
 
         for batch, texts in text_slices(batches, HASH_BYTES):
             words, owners = Words(texts, hasher), batch.column("group").to_pylist()
             groups = group_codes(batch.column("group"))[words.texts]
             for at, n in enumerate(np.bincount(words.texts, minlength=len(texts)).tolist()):
-                names[owners[at]] = owners[at], None, 0
+                group_of[owners[at]] = owners[at]
                 counts[owners[at]] += n
             for size in range(1, MAX_WORDS + 1):
                 hashes, whole = phrase_hashes(words.hashes, words.pieces, groups, size)
                 places = np.flatnonzero(whole & listed.value.holds(hashes))
                 found, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
                 for key, at, times in zip(found.tolist(), places[first].tolist(), n.tolist()):
-                    if key not in names:
-                        names[key] = owners[words.texts[at]], words.phrase(at, size), size
+                    if key not in phrase_of:
+                        group_of[key], phrase_of[key] = owners[words.texts[at]], words.phrase(at, size)
                     counts[key] += times
             if len(counts) >= COUNT_PHRASES:
                 yield counted()
-                names.clear()
-                counts.clear()
+                for table in (group_of, phrase_of, counts):
+                    table.clear()
         if counts:
             yield counted()
 
@@ -178,16 +177,16 @@ def count_phrases(listed):
 def frequent_phrases(docs: DataFrame, group: str, min_count: int) -> DataFrame:
     """Every phrase of up to four words that a group holds ``min_count`` times, with its count.
 
-    The corpus is cut into parts. A phrase that occurs ``min_count`` times in all
+    The partitions of the corpus are dealt to parts. A phrase that occurs ``min_count`` times in all
     occurs at least ``min_count / PARTS`` times in one of them, so each part is mined
     completely at that lower limit: words and pairs of words first, then longer phrases
     made of pairs that some part holds often enough. What any part finds is counted
-    once more over all texts, exactly. Returns ``group, phrase, size, n``, and one row
+    once more over all texts, exactly. Returns ``group, phrase, n``, and one row
     per group with a null phrase and the count of all words.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), "text",
-                       F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part"))
+                       (F.spark_partition_id() % PARTS).alias("part"))
     in_a_part = -(-min_count // PARTS)
 
     def mine(sizes: tuple[int, ...], pairs) -> DataFrame:
@@ -199,8 +198,8 @@ def frequent_phrases(docs: DataFrame, group: str, min_count: int) -> DataFrame:
     listed.add(mine(tuple(range(3, MAX_WORDS + 1)), spark.sparkContext.broadcast(listed)))
     counted = rows.select("group", "text").transform(
         map_batches, count_phrases(spark.sparkContext.broadcast(listed)),
-        "group string, phrase string, size int, n long")
-    totals = counted.groupBy("group", "phrase", "size").agg(F.sum("n").alias("n"))
+        "group string, phrase string, n long")
+    totals = counted.groupBy("group", "phrase").agg(F.sum("n").alias("n"))
     return store(totals.where(F.col("phrase").isNull() | (F.col("n") >= min_count)), "phrases", "counts")
 
 
@@ -212,8 +211,9 @@ def score_phrases(counts: DataFrame, covered_percent: int = COVERED_PERCENT) ->
     hold together. The weakest cut gives the score, the first one if several do.
     """
     known = counts.where("phrase is not null")
-    phrases = known.where("size > 1").select("group", "phrase", "size", F.col("n").alias("a"))
     words = F.split("phrase", " ")
+    phrases = (known.select("group", "phrase", F.size(words).alias("size"), F.col("n").alias("a"))
+               .where("size > 1"))
     inner = phrases.where("size > 2").select(
         "group", "a", F.explode(F.expr(
             "flatten(transform(sequence(2, size - 1), k -> transform(sequence(1, size - k + 1), "
