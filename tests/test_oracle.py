@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import rows_match
+from valorem.plans import backtest, decompose, history, regions, repair, weekly
 from valorem.plans import compare as C
 from valorem.plans import economy as E
 from valorem.plans import prices as P
@@ -19,7 +20,11 @@ CORE = [
     (C, "common_years"), (C, "common_year_bounds"), (C, "wage_at_common_bounds"),
     (C, "basket_price_common_bounds"), (C, "purchasing_power"), (C, "price_vs_wage_growth"),
     (C, "price_outpaces_wage_years"), (Q, "price_quarantine"), (P, "price_outliers"),
-    (E, "gdp_growth_association"),
+    (E, "gdp_growth_association"), (P, "price_revision_report"), (P, "chained_price_index"),
+    (history, "price_observation_history"), (history, "price_vintages"),
+    (decompose, "price_change_contributions"), (decompose, "wage_growth_shift_share"),
+    (regions, "chained_price_index_by_region"), (backtest, "forecast_backtest"),
+    (weekly, "price_spells"), (weekly, "weekly_wage_affordability"), (repair, "repair_slipped_prices"),
 ]
 
 

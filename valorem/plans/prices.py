@@ -10,6 +10,8 @@ merge, and the price year is the calendar year of ``date_to``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +45,12 @@ def price_year(date: str = "date_to") -> Column:
     return F.year(date).cast("int")
 
 
-def named_prices(prices: DataFrame, categories: DataFrame) -> DataFrame:
-    """Observations whose category code is in the code list, with the product name."""
-    return lookup(prices, categories, "category_code", keep={"name": "product"})
+def named_prices(prices: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
+    """Observations whose category code is in the code list, with the product name.
+
+    A left join also keeps those with an unknown code.
+    """
+    return lookup(prices, categories, "category_code", keep={"name": "product"}, how=how)
 
 
 def to_level(value: Column, places: int = 2) -> Column:
@@ -297,24 +302,27 @@ def product_own_span_growth(means: DataFrame) -> DataFrame:
                         F.col("last_year") - F.col("first_year")).alias("cagr_pct"))
 
 
-def chained_price_index(means: DataFrame) -> DataFrame:
+def chained_price_index(means: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Chain-linked index, 100 in the first year; each link is the geometric mean of
-    price relatives of the products present in a year and the nearest earlier year."""
-    years = means.select("year").distinct()
-    years = previous_present(years, "year", "year", name="prev_year")
-    cur = means.join(years, "year")
-    prev = means.select("product", F.col("year").alias("prev_year"), F.col("mean").alias("pm"))
-    matched = cur.join(prev, ["product", "prev_year"]).where(
+    price relatives of the products present in a year and the nearest earlier year.
+
+    With ``keys`` every group has an index of its own, from its own years only.
+    """
+    years = means.select(*keys, "year").distinct()
+    years = previous_present(years, "year", "year", keys=keys, name="prev_year")
+    cur = means.join(years, [*keys, "year"])
+    prev = means.select(*keys, "product", F.col("year").alias("prev_year"), F.col("mean").alias("pm"))
+    matched = cur.join(prev, [*keys, "product", "prev_year"]).where(
         (F.col("pm") > 0) & (F.col("mean") > 0))
-    links = matched.groupBy("year").agg(
+    links = matched.groupBy(*keys, "year").agg(
         F.count(F.lit(1)).alias("n_matched"),
         F.avg(F.ln(F.col("mean") / F.col("pm"))).alias("log_link"))
-    chain = years.join(links, "year", "left")
-    w = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chain = years.join(links, [*keys, "year"], "left")
+    w = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     log_index = F.coalesce(F.sum("log_link").over(w), F.lit(0.0))
     index = F.when(F.col("prev_year").isNull(), F.lit(100.0)) \
         .when(F.col("log_link").isNotNull(), F.lit(100.0) * F.exp(log_index))
-    return chain.select("year", F.coalesce("n_matched", F.lit(0)).cast("bigint").alias("n_matched"),
+    return chain.select(*keys, "year", F.coalesce("n_matched", F.lit(0)).cast("bigint").alias("n_matched"),
                         index.alias("index_value"))
 
 
@@ -399,15 +407,21 @@ def late_arrival_report(prices: DataFrame, late_days: int = LATE_DAYS) -> DataFr
 
 
 def price_revision_report(prices: DataFrame) -> DataFrame:
+    """Ids whose versions differ in value, per category and year, and the mean change.
+
+    A value that was missing before or is missing now counts as revised, but such a
+    change has no size and stays out of the mean.
+    """
     ordered = F.struct("loaded_at", "value")
     per_id = prices.groupBy("id").agg(
-        (F.min("value") != F.max("value")).alias("revised"),
+        (F.coalesce(F.min("value") != F.max("value"), F.lit(False))
+         | ((F.count("value") > 0) & (F.count("value") < F.count(F.lit(1))))).alias("revised"),
         F.min(ordered).alias("first"),
         F.max(F.struct("loaded_at", "value", "category_code", "date_to")).alias("final"))
     revised = per_id.where("revised")
     first = F.col("first.value")
     pct = F.when(first.isNotNull() & (first != 0),
-                 F.abs(F.col("final.value") - first) / first * F.lit(100.0))
+                 F.abs(F.col("final.value") / first - 1) * F.lit(100.0))
     return revised.groupBy(F.col("final.category_code").alias("category_code"),
                            F.year("final.date_to").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("n_revised"), F.avg(pct).alias("mean_abs_revision_pct"))
@@ -827,7 +841,8 @@ FROM price_obs GROUP BY 1
 PRICE_REVISION_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM price_obs),
 o AS (SELECT id, value, category_code, date_to,
-             count(DISTINCT value) OVER (PARTITION BY id) AS n_values,
+             count(DISTINCT value) OVER (PARTITION BY id)
+               + max(CAST(value IS NULL AS INTEGER)) OVER (PARTITION BY id) AS n_values,
              row_number() OVER (PARTITION BY id ORDER BY loaded_at, value NULLS FIRST) AS first_rank,
              row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, value DESC NULLS LAST,
                                 category_code DESC NULLS LAST, date_to DESC NULLS LAST) AS final_rank
@@ -836,7 +851,7 @@ f AS (SELECT id, value AS first_value FROM o WHERE first_rank = 1),
 l AS (SELECT id, value AS final_value, category_code, date_to, n_values FROM o WHERE final_rank = 1)
 SELECT l.category_code, CAST(year(l.date_to) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS n_revised,
        avg(CASE WHEN f.first_value IS NOT NULL AND f.first_value <> 0
-                THEN abs(l.final_value - f.first_value) / f.first_value * 100.0 END)
+                THEN abs(l.final_value / f.first_value - 1) * 100.0 END)
          AS mean_abs_revision_pct
 FROM l JOIN f ON l.id = f.id WHERE l.n_values >= 2
 GROUP BY 1, 2
