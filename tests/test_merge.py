@@ -74,3 +74,26 @@ def test_valid_id_whose_correction_fails_is_removed(spark, tables):
     assert 3 in {r.id for r in M.merged_clean_prices(spark, folder, cats).collect()}
     M.merge_price_batches(spark, prices, folder)
     assert 3 not in {r.id for r in M.merged_clean_prices(spark, folder, cats).collect()}
+
+
+def test_rows_loaded_after_a_run_in_the_same_month_are_merged(spark, tables):
+    prices, cats = tables
+    folder = tempfile.mkdtemp(prefix="merge-")
+    early = prices.where((F.month("loaded_at") == 1) & (F.col("id") != 2))
+    assert M.merge_price_batches(spark, early, folder) == ["2010-01"]
+    assert M.merge_price_batches(spark, prices.where(F.month("loaded_at") == 1), folder) == ["2010-01"]
+    assert M.merge_price_batches(spark, prices.where(F.month("loaded_at") == 1), folder) == []
+    M.merge_price_batches(spark, prices, folder)
+    assert as_set(M.merged_clean_prices(spark, folder, cats)) == as_set(Q.clean_prices(prices, cats))
+
+
+def test_old_parts_are_gathered_in_a_base(spark, tables, monkeypatch):
+    monkeypatch.setattr(M, "FIRST_BASE_MONTHS", 1)
+    prices, cats = tables
+    folder = tempfile.mkdtemp(prefix="merge-")
+    M.merge_price_batches(spark, prices, folder)
+    # The second base waits until it would be twice as large as the first.
+    assert [name[:7] for name in list_names(spark, os.path.join(folder, "bases"))] == ["2010-01", "2010-02"]
+    read = {file.split("/")[-2][:18] for file in M.stored_versions(spark, folder).inputFiles()}
+    assert {name[:7] for name in read} == {"2010-02", "load_mo"} and read > {"load_month=2010-02", "load_month=2010-03"}
+    assert as_set(M.merged_clean_prices(spark, folder, cats)) == as_set(Q.clean_prices(prices, cats))

@@ -82,6 +82,14 @@ def test_week_alerts_fire_once_per_week(spark):
     assert stream_week_alerts(spark, root, job).count() == 1
 
 
+def test_a_row_that_moves_to_a_region_no_longer_counts_as_national(spark):
+    rows = [obs(1, 10.0, "2010-01-04", 1), obs(2, 20.0, "2010-01-11", 1), obs(3, 10.0, "2010-01-11", 1),
+            obs(2, 20.0, "2010-01-11", 2, region="R1")]
+    for files in ([rows], [rows[:3], rows[3:]]):
+        root = folder_root(spark, {"price_obs": files, "price_category": [CATEGORIES]})
+        assert stream_week_alerts(spark, root, tempfile.mkdtemp(prefix="alert-stream-")).collect() == []
+
+
 def test_version_merge_gives_the_same_result_when_a_batch_runs_again(spark):
     from valorem.streaming.prices import merge_versions, tag_rows
 

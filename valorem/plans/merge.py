@@ -11,9 +11,13 @@ wins, then the larger value) in one aggregate.  The clean table is the valid
 rows among these, under the same checks as the full ingest, so an id whose
 latest correction fails a check drops out.
 
-A marker per merged month makes the job restartable: a rerun skips every
-month up to the last marker.  A month that was added but not yet marked when
-the job stopped is added again, which changes no latest version.
+A marker per merged month makes the job restartable. A rerun takes the last marked
+month again, since rows may still have been loaded in it after that run, and adds what
+is new. Earlier months are complete and skipped.
+
+Once the parts since the last base outnumber the months in it, the latest versions of
+all are written as a new base. Readers start from the newest base, so superseded versions
+are not read for ever, and all bases together cost about as much as two whole tables.
 
 The input is read once per run: the rows of the months still to merge are
 copied below the job folder, partitioned by load month, so each batch reads
@@ -38,20 +42,21 @@ from valorem.sources.tables import read_table
 
 VERSION_ORDER = ("loaded_at", "value")
 MONTH = "load_month"
+# The first base is written after so many months.
+FIRST_BASE_MONTHS = 12
 
 
 def stage_by_month(spark: SparkSession, price_obs: DataFrame, folder: str,
-                   after: str = "") -> tuple[str, list[str]]:
-    """Copy rows loaded after month ``after`` to a new folder partitioned by load month.
+                   since: str = "") -> tuple[str, list[str]]:
+    """Copy rows loaded in month ``since`` or later to a new folder partitioned by load month.
 
     Returns the folder and its months, oldest first, taken from the folder
     listing rather than from another pass over the data.
     """
     staged = os.path.join(folder, "staged", uuid.uuid4().hex)
     rows = price_obs
-    if after:
-        start = F.to_timestamp_ntz(F.lit(after + "-01")) + F.expr("INTERVAL 1 MONTH")
-        rows = rows.where(F.col("loaded_at") >= start)
+    if since:
+        rows = rows.where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(since + "-01")))
     (rows.withColumn(MONTH, F.date_format("loaded_at", "yyyy-MM"))
      .write.partitionBy(MONTH).parquet(staged))
     prefix = MONTH + "="
@@ -61,7 +66,7 @@ def stage_by_month(spark: SparkSession, price_obs: DataFrame, folder: str,
 
 
 def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str) -> list[str]:
-    """Add every month not yet merged, in order; return the months merged now."""
+    """Add every month with rows not yet merged, in order; return these months."""
     versions = os.path.join(folder, "versions")
     commits = os.path.join(folder, "commits")
     done = list_names(spark, commits)
@@ -69,21 +74,50 @@ def merge_price_batches(spark: SparkSession, price_obs: DataFrame, folder: str)
     staged, months = stage_by_month(spark, price_obs, folder, last_done)
     merged = []
     for month in months:
-        batch = spark.read.schema(PRICE_OBS).parquet(os.path.join(staged, f"{MONTH}={month}"))
-        (latest_version(batch, "id", VERSION_ORDER)
-         .write.mode("append").parquet(os.path.join(versions, f"{MONTH}={month}")))
+        batch = latest_version(spark.read.schema(PRICE_OBS).parquet(os.path.join(staged, f"{MONTH}={month}")),
+                               "id", VERSION_ORDER)
+        part = os.path.join(versions, f"{MONTH}={month}")
+        if month == last_done:
+            batch = batch.subtract(spark.read.schema(PRICE_OBS).parquet(part))
+            if batch.isEmpty():
+                continue
+        batch.write.mode("append").parquet(part)
         make_marker(spark, os.path.join(commits, month))
         merged.append(month)
+        write_base_when_due(spark, folder)
     remove_own(spark, staged)
     return merged
 
 
+def newest_base(spark: SparkSession, folder: str) -> str:
+    """Name of the newest complete base, which starts with its last month; empty without one."""
+    bases = os.path.join(folder, "bases")
+    return max((name for name in list_names(spark, bases)
+                if path_exists(spark, os.path.join(bases, name, "_SUCCESS"))), default="")
+
+
+def stored_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest base and all later parts. The base's own last month may have grown since."""
+    base = newest_base(spark, folder)
+    parts = [os.path.join(folder, "versions", f"{MONTH}={month}")
+             for month in list_names(spark, os.path.join(folder, "commits")) if month >= base[:7]]
+    if base:
+        parts.append(os.path.join(folder, "bases", base))
+    return spark.read.schema(PRICE_OBS).parquet(*parts) if parts else spark.createDataFrame([], PRICE_OBS)
+
+
+def write_base_when_due(spark: SparkSession, folder: str) -> None:
+    """Write the latest versions as a new base once there are as many new months as old ones."""
+    months, base = list_names(spark, os.path.join(folder, "commits")), newest_base(spark, folder)
+    covered = sum(month <= base[:7] for month in months)
+    if len(months) - covered >= max(covered, FIRST_BASE_MONTHS):
+        (latest_version(stored_versions(spark, folder), "id", VERSION_ORDER)
+         .write.parquet(os.path.join(folder, "bases", f"{months[-1]}-{uuid.uuid4().hex}")))
+
+
 def merged_clean_prices(spark: SparkSession, folder: str, categories: DataFrame) -> DataFrame:
     """The clean table: the latest version per id over all merged months, if it is valid."""
-    path = os.path.join(folder, "versions")
-    versions = (spark.read.schema(PRICE_OBS).parquet(path).select(*PRICE_OBS.fieldNames())
-                if path_exists(spark, path) else spark.createDataFrame([], PRICE_OBS))
-    latest = latest_version(versions, "id", VERSION_ORDER)
+    latest = latest_version(stored_versions(spark, folder), "id", VERSION_ORDER)
     return clean_price_columns(with_price_reason(latest, categories))
 
 

@@ -42,7 +42,7 @@ WITH t AS (
   SELECT p.*, c.code IS NOT NULL AS known
   FROM price_obs p LEFT JOIN (SELECT DISTINCT code FROM price_category) c
     ON p.category_code = c.code
-  WHERE p.date_to IS NOT NULL AND p.loaded_at <= p.date_to + INTERVAL 30 DAY {national}),
+  WHERE p.date_to IS NOT NULL AND p.loaded_at <= p.date_to + INTERVAL 30 DAY),
 v AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC,
          value DESC NULLS LAST, category_code DESC NULLS LAST, date_from DESC NULLS LAST,
          date_to DESC NULLS LAST, region_code DESC NULLS LAST) AS rn FROM t)
@@ -53,7 +53,7 @@ PRICE_STREAM_WEEKLY_MEANS_SQL = f"""
 SELECT CAST(category_code AS INTEGER) AS category_code, region_code,
        CAST(date_from AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS n_obs,
        {sql.exact_mean('value')} AS mean_price
-FROM ({_ON_TIME_VERSIONS.format(national='')}) x
+FROM ({_ON_TIME_VERSIONS}) x
 GROUP BY 1, 2, 3
 """
 
@@ -69,7 +69,7 @@ PRICE_STREAM_WEEK_ALERTS_SQL = f"""
 WITH m AS (
   SELECT CAST(category_code AS INTEGER) AS category_code, CAST(date_from AS DATE) AS week_start,
          {sql.exact_mean('value')} AS mean_price
-  FROM ({_ON_TIME_VERSIONS.format(national='AND p.region_code IS NULL')}) x
+  FROM ({_ON_TIME_VERSIONS}) x WHERE region_code IS NULL
   GROUP BY 1, 2)
 SELECT a.category_code, a.week_start, a.mean_price, b.mean_price AS previous_mean,
        (a.mean_price / b.mean_price - 1) * 100 AS change_pct

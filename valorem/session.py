@@ -89,6 +89,16 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return fs.getFileStatus(jpath).getModificationTime()
 
 
+def content_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Modification time of a file or folder, and the number and bytes of all files in it.
+
+    It changes whenever a file is added, removed or written with another size.
+    """
+    fs, jpath = _fs(spark, path)
+    summary = fs.getContentSummary(jpath)
+    return (fs.getFileStatus(jpath).getModificationTime(), summary.getFileCount(), summary.getLength())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

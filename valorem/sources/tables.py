@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from valorem.session import modified_at
+from valorem.session import content_stamp, modified_at
 from valorem.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
@@ -22,6 +22,9 @@ class SchemaMismatch(ValueError):
 # modification time and declared schema.
 _CHECKED: set[tuple[str, int, str]] = set()
 
+# What a table's files looked like when all of them had been compared, by path and schema.
+_CHECKED_TABLES: dict[tuple[str, str], tuple[int, int, int]] = {}
+
 # Footers read side by side.
 FOOTER_THREADS = 16
 
@@ -62,8 +65,12 @@ def read_table(spark: SparkSession, root: str, name: str,
 def check_files(spark: SparkSession, path: str, name: str, declared: StructType) -> None:
     """Fail if any file of the table lacks a declared column or has another type.
 
-    Only footers are read, and those of unchanged files once per process.
+    Only footers are read, and those of unchanged files once per process. A table that
+    looks as it did at the last check isn't listed again.
     """
+    table, stamp = (path, declared.json()), content_stamp(spark, path)
+    if _CHECKED_TABLES.get(table) == stamp:
+        return
     stored = spark.read.parquet(path)
     files = stored.inputFiles()
     if not files:
@@ -80,6 +87,7 @@ def check_files(spark: SparkSession, path: str, name: str, declared: StructType)
 
     with ThreadPoolExecutor(FOOTER_THREADS) as pool:
         list(pool.map(check, files))
+    _CHECKED_TABLES[table] = stamp
 
 
 def read_tables(spark: SparkSession, root: str,

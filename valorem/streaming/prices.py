@@ -206,9 +206,9 @@ def week_alerts(national_sums: DataFrame, jump: float = JUMP) -> DataFrame:
 class _WeeklyFold:
     """The micro-batch writer: new versions of the weekly sums, late counts and alerts."""
 
-    def __init__(self, folder: str, national_only: bool, jump: float):
+    def __init__(self, folder: str, with_alerts: bool, jump: float):
         self.folder = folder
-        self.national_only = national_only
+        self.with_alerts = with_alerts
         self.jump = jump
 
     def __call__(self, tagged: DataFrame, batch_id: int) -> None:
@@ -223,11 +223,14 @@ class _WeeklyFold:
         sums = fold_weekly(prev_sums, changes, GROUP)
         write_version(sums, sums_dir, batch_id)
         write_version(fold_late(prev_late, changes), late_dir, batch_id)
-        if self.national_only:
+        if self.with_alerts:
             alerts_dir = os.path.join(self.folder, "alerts")
             emitted_dir = os.path.join(self.folder, "emitted")
             emitted = earlier_versions(spark, emitted_dir, before=batch_id)
-            alerts = week_alerts(latest_version_of(spark, sums_dir, batch_id), self.jump)
+            # An id counts by its latest version, so regions are only told apart here: a
+            # national row that was moved to a region no longer has a national version.
+            national = latest_version_of(spark, sums_dir, batch_id).where(F.col("region_code").isNull())
+            alerts = week_alerts(national, self.jump)
             write_version(alerts, alerts_dir, batch_id)
             new = latest_version_of(spark, alerts_dir, batch_id)
             if emitted is not None:
@@ -239,7 +242,7 @@ class _WeeklyFold:
         tagged.unpersist()
 
 
-def run_weekly_stream(spark: SparkSession, root: str, folder: str, national_only: bool,
+def run_weekly_stream(spark: SparkSession, root: str, folder: str, with_alerts: bool,
                       late_days: int = LATE_DAYS, jump: float = JUMP,
                       files_per_batch: int = 1) -> None:
     """Process every observation file not yet processed, then stop.
@@ -248,11 +251,9 @@ def run_weekly_stream(spark: SparkSession, root: str, folder: str, national_only
     takes only files that arrived since.
     """
     rows = observation_stream(spark, root, files_per_batch)
-    if national_only:
-        rows = rows.where(F.col("region_code").isNull())
     tagged = tag_rows(rows, read_table(spark, root, "price_category"), late_days)
     query = (tagged.writeStream
-             .foreachBatch(_WeeklyFold(folder, national_only, jump))
+             .foreachBatch(_WeeklyFold(folder, with_alerts, jump))
              .option("checkpointLocation", os.path.join(folder, "checkpoint"))
              .trigger(availableNow=True)
              .start())
@@ -260,7 +261,7 @@ def run_weekly_stream(spark: SparkSession, root: str, folder: str, national_only
 
 
 def stream_weekly_means(spark: SparkSession, root: str, folder: str, **kw) -> DataFrame:
-    run_weekly_stream(spark, root, folder, national_only=False, **kw)
+    run_weekly_stream(spark, root, folder, with_alerts=False, **kw)
     sums = newest_version(spark, os.path.join(folder, "sums"))
     return weekly_means(sums) if sums is not None else _empty_means(spark)
 
@@ -272,7 +273,7 @@ def late_counts(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def stream_late_counts(spark: SparkSession, root: str, folder: str, **kw) -> DataFrame:
     """Run the weekly-means stream and return its side output, late rows per week."""
-    run_weekly_stream(spark, root, folder, national_only=False, **kw)
+    run_weekly_stream(spark, root, folder, with_alerts=False, **kw)
     late = late_counts(spark, folder)
     if late is None:
         return spark.createDataFrame([], "week_start date, n_late bigint")
@@ -280,7 +281,7 @@ def stream_late_counts(spark: SparkSession, root: str, folder: str, **kw) -> Dat
 
 
 def stream_week_alerts(spark: SparkSession, root: str, folder: str, **kw) -> DataFrame:
-    run_weekly_stream(spark, root, folder, national_only=True, **kw)
+    run_weekly_stream(spark, root, folder, with_alerts=True, **kw)
     alerts = newest_version(spark, os.path.join(folder, "alerts"))
     if alerts is None:
         return spark.createDataFrame([], "category_code int, week_start date, mean_price double, "
