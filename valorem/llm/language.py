@@ -20,10 +20,8 @@ from valorem.llm.shared import (
     without,
 )
 
-# The classifier is fitted on at most so many texts per language, and on so many
-# characters of each.
-SAMPLE_TEXTS = 100
-SAMPLE_CHARS = 1000
+# The classifier is fitted on at most so many whole texts per language.
+SAMPLE_TEXTS = 40
 # Texts are compressed in blocks, so that a long text keeps leaning on the
 # dictionary instead of on its own beginning.
 BLOCK_BYTES = 4096
@@ -33,7 +31,7 @@ NARROW_MARGIN = 0.01
 
 
 def fit_dictionaries(examples: DataFrame, label: str = "lang", key: str = "doc_id",
-                     texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
+                     texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
     """A raw dictionary per language from a bounded sample of labelled texts.
 
     Rows without a language or text are ignored. The order of the sample is fixed
@@ -41,13 +39,12 @@ def fit_dictionaries(examples: DataFrame, label: str = "lang", key: str = "doc_i
     """
     usable = examples.select(
         F.col(label).alias("label"), F.col(key).alias("key"),
-        F.substring("text", 1, chars).alias("piece")).where(
-        "label is not null and piece is not null and piece != ''")
+        "text").where("label is not null and text is not null and text != ''")
     chosen = bounded_sample(usable, "label", "key", texts).collect()
-    pieces = defaultdict(set)
+    found = defaultdict(set)
     for row in chosen:
-        pieces[row["label"]].add(row["piece"])
-    return {name: "\n".join(sorted(found)).lower().encode() for name, found in pieces.items()}
+        found[row["label"]].add(row["text"])
+    return {name: "\n".join(sorted(texts)).lower().encode() for name, texts in found.items()}
 
 
 def classify_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
