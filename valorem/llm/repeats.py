@@ -24,9 +24,9 @@ PASSAGE_BYTES = 200
 ANCHOR_BYTES = 80
 # An anchor with more different runs than this has its passages counted by hash, since
 # its contexts could outgrow one task.
-MAX_CONTEXTS = 10_000
+MAX_CONTEXTS = 2_000
 # Bytes of contexts whose suffixes are sorted at once.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 18
 # Starts of passages that are looked at in one go; positions fit into 20 bits.
 BLOCK_STARTS = 1 << 19
 POSITION_BITS = 20

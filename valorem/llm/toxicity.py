@@ -60,7 +60,7 @@ STEM_LETTERS = (4, 5)
 # Strength of the pull of all weights towards zero.
 PENALTY = 0.1
 # Restored words that a task remembers.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 100_000
 MEMORY_LETTERS = 40
 
 
