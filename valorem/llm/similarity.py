@@ -141,7 +141,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
     ones, again with a pivot each. Documents still outside their pivot's group become
     pivots in turn, and are compared with those whose distance from the first pivot
     differs from theirs by no more than the limit: by the triangle inequality, no
-    other can be linked. This repeats, with twice the pivots each time, until every
+    other can be linked. This repeats, with four times the pivots, until every
     document has joined its region's group or been a pivot, so no link between
     groups is lost.
     """
@@ -272,7 +272,7 @@ def join_regions(members: DataFrame, links: DataFrame, sets: DataFrame, min_perc
         latest = chosen.groupBy("cell").agg(F.max("node").alias("upto"))
         done = store((latest if done is None else latest.unionByName(done))
                      .groupBy("cell").agg(F.max("upto").alias("upto")), "similarity", "done")
-        count *= 8
+        count *= 4
 
 
 def run_similar_components(spark: SparkSession, root: str) -> DataFrame:
