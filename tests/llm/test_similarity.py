@@ -1,5 +1,6 @@
 """Groups of similar documents equal those of a comparison of all pairs."""
 
+import random
 import re
 from itertools import combinations
 
@@ -51,3 +52,19 @@ def test_chain_of_small_changes_is_one_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = similar_components(docs, words=4, min_percent=85).collect()
     assert {row.component_id for row in found} == {61}
+
+
+def test_many_edits_of_two_texts_equal_all_pairs(spark):
+    """Made-up copies, some near the common text and some far from it, none of them unedited."""
+    rng = random.Random(3)
+    texts = {}
+    for key in range(400):
+        words = [f"{'ab'[key % 4 == 0]}{i if i > 12 else 0}{i}" for i in range(70)]
+        for _ in range(rng.choice([1, 1, 2, 3, 5])):
+            words[rng.randrange(70)] = f"edit{rng.randrange(30)}"
+        texts[key] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = similar_components(docs, words=4, min_percent=85).collect()
+    expected = brute_force(texts, 4, 85)
+    assert len({root for _, root in expected.values()}) > 10
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected

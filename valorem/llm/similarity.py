@@ -95,30 +95,17 @@ def list_sets(shingler: Shingler):
     return scan
 
 
-def measure_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared and united shingles of every pair of sets."""
+def list_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that every set has and its region's pivot lacks, or the other way round."""
     for batch in batches:
-        shared, united = [], []
-        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (a, b))
-            found = np.searchsorted(b, a)
-            common = int((b[np.minimum(found, len(b) - 1)] == a).sum())
-            shared.append(common)
-            united.append(len(a) + len(b) - common)
+        sizes, apart = [], []
+        for own, pivot in zip(batch.column("shingles"), batch.column("pivot")):
+            own, pivot = (np.frombuffer(side.as_buffer(), np.uint64) for side in (own, pivot))
+            sizes.append(len(own))
+            apart.append(np.setxor1d(own, pivot, assume_unique=True).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
-             pa.array(united, pa.int64())], ["a", "b", "shared", "united"])
-
-
-def compare(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """``a, b, distance, linked`` of every pair; distance is one minus the similarity."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    measured = (pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
-                .transform(map_batches, measure_pairs, "a long, b long, shared long, united long"))
-    return store(measured.select(
-        "a", "b", (1 - F.col("shared") / F.col("united")).alias("distance"),
-        (100 * F.col("shared") >= min_percent * F.col("united")).alias("linked")), "similarity", "pairs")
+            [batch.column("region"), batch.column("node"), pa.array(sizes, pa.int64()),
+             pa.array(apart, pa.list_(pa.int64()))], ["region", "node", "size", "apart"])
 
 
 def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGLE_WORDS,
@@ -133,17 +120,13 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
     others. Rows with equal texts are always in one group. If no row of a group has
     a key, its id is null. No rows give no rows.
 
-    One minus the similarity is a metric. Random orders of all shingles cut its
-    space into regions, in many ways at once: documents lie in the same region if
-    their smallest shingles agree, and two linked ones share no region with a
-    chance of ``MISS_CHANCE``. Within a region every document is compared with one
-    pivot only. A region that its pivot's group does not absorb is split into smaller
-    ones, again with a pivot each. Documents still outside their pivot's group become
-    pivots in turn, and are compared with those whose distance from the first pivot
-    differs from theirs by no more than the limit: by the triangle inequality, no
-    other can be linked. This repeats, with four times the pivots, until every
-    document has joined its region's group or been a pivot, so no link between
-    groups is lost.
+    Random orders of all shingles cut the space of documents into cells, in many ways
+    at once. Two linked documents share no cell with a chance of ``MISS_CHANCE``.
+    Documents that cells connect form a region around one of them, its pivot, which
+    is then moved to the middle (:func:`centre_regions`). The number of shingles in
+    which two sets differ is a metric, so distances from the middle tell by the triangle
+    inequality which documents must be linked and which cannot be. The others are
+    compared only if they differ from the middle in the same way (:func:`near_pairs`).
     """
     shingler = Shingler(words, min_percent)
     rows = docs.select(F.col(key).alias("key"), "text")
@@ -156,15 +139,17 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
                     .where("pivot < last").select("cell", "pivot"), "similarity", "cells")
     members = store(mark_listed(placed, F.col("cell"), crowded.select("cell"), "listed").where("listed")
                     .select("cell", "node").distinct().join(crowded, "cell"), "similarity", "members")
-    compared_nodes = members.select("node").distinct()
-    one_key = (sketches.join(compared_nodes, "node").groupBy("node").agg(F.min("key").alias("key")))
+    regions = connected_components(members.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    one_key = sketches.join(regions, "node").groupBy("node").agg(F.min("key").alias("key"))
     sets = store(mark_listed(rows, F.col("key"), one_key.select("key"), "listed").where("listed")
                  .select("text").transform(map_batches, list_sets(shingler), "node long, shingles binary")
-                 .join(compared_nodes, "node", "left_semi"), "similarity", "sets")
+                 .join(regions.withColumnRenamed("component", "region"), "node")
+                 .dropDuplicates(["node"]), "similarity", "sets")
 
-    first = compare_with_pivots(members, sets, min_percent)
-    finer = split_regions(members, connected_components(linked_pairs(first)), sets, min_percent)
-    groups = join_regions(finer, linked_pairs(first), sets, min_percent)
+    centred = centre_regions(sets, min_percent)
+    certain = centred.where("node != hub and slack + hub_slack >= 0").select(
+        F.col("node").alias("a"), F.col("hub").alias("b"))
+    groups = connected_components(certain.unionByName(near_pairs(centred, min_percent)))
 
     known = sketches.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = known.groupBy("group").agg(F.min("key").alias("component_id"))
@@ -174,105 +159,68 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
     return found.withColumnRenamed("key", key)
 
 
-def linked_pairs(compared: DataFrame) -> DataFrame:
-    return compared.where("linked").select("a", "b")
-
-
-def compare_with_pivots(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Compare every member of a region (``cell, node, pivot``) with its pivot."""
-    pairs = members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    return compare(pairs.distinct(), sets, min_percent)
-
+def centre_regions(sets: DataFrame, min_percent: int) -> DataFrame:
+    """How every set (``region, node, shingles``) differs from the middle of its region.
 
-def with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the ``group`` of every member; a node without links is its own."""
-    return (members.join(groups, "node", "left")
-            .withColumn("group", F.coalesce("component", "node")).drop("component"))
-
-
-def split_regions(members: DataFrame, groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Cut regions that still hold several groups into smaller ones.
-
-    Linked documents share so many shingles that, with all shingles ordered from
-    rare to frequent, they also share one of the first few. Each shingle is a
-    region for the documents that have it among those, and only such regions remain
-    as join several groups. Regions of two need no second look.
+    The middle holds the shingles that most sets of the region have. ``apart`` lists the
+    shingles that only the set or only the middle has, ``slack`` is what they leave of
+    the allowed difference: two sets whose slacks add up to zero or more are linked. The
+    ``hub`` has most slack, so whatever is linked for that reason is linked to the hub.
     """
-    busy = (with_groups(members, groups).groupBy("cell")
-            .agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
-            .where("n > 2 and least < most").select("cell"))
-    nodes = members.join(busy, "cell", "left_semi").select("node").distinct()
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles")):
-                found = np.frombuffer(shingles.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), node)), pa.array(found),
-                     pa.array(np.full(len(found), len(found)))], ["node", "cell", "size"])
-
-    elements = store(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]).transform(
-        map_batches, explode, "node long, cell long, size long"), "similarity", "elements")
-    common = elements.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    mine = Window.partitionBy("node")
-    first_few = F.floor((100 - min_percent) * F.col("size") / 100) + 1
-    # Shingles of one document only come first and are no regions.
-    placed = (elements.join(common, "cell")
-              .withColumn("own", F.col("size") - F.count("*").over(mine))
-              .withColumn("rank", F.row_number().over(mine.orderBy("n", "cell")) + F.col("own"))
-              .where(F.col("rank") <= first_few).select("cell", "node", "size", "rank"))
-    placed = store(with_groups(placed, groups), "similarity", "placed")
-    several = (placed.groupBy("cell").agg(F.min("node").alias("pivot"), F.min("group").alias("least"),
-                                          F.max("group").alias("most"))
-               .where("least < most").select("cell", "pivot"))
-    return store(placed.join(several, "cell").select("cell", "node", "pivot", "size", "rank"),
-                 "similarity", "finer")
-
-
-def may_link(a: str, b: str, min_percent: int):
-    """Whether two documents can be linked if the region's shingle is the first they share.
-
-    They then share at most that one and what follows it in the shorter remainder. A
-    pair that fails here either shares an earlier region or is not linked.
+    pivots = sets.where("node = region").select("region", F.col("shingles").alias("pivot"))
+    apart = store(sets.join(pivots, "region").transform(
+        map_batches, list_differences, "region long, node long, size long, apart array<long>"),
+        "similarity", "apart")
+    members = apart.groupBy("region").agg(F.count("*").alias("members"))
+    usual = (apart.select("region", F.explode("apart").alias("shingle")).groupBy("region", "shingle")
+             .agg(F.count("*").alias("n")).where("n > 1").join(members, "region")
+             .where("2 * n > members").groupBy("region").agg(F.collect_list("shingle").alias("usual")))
+    moved = F.array_union(F.array_except("apart", "usual"), F.array_except("usual", "apart"))
+    centred = store(
+        apart.join(usual, "region", "left")
+        .withColumn("apart", F.when(F.col("usual").isNull(), F.col("apart")).otherwise(moved))
+        .withColumn("slack", (100 - min_percent) * F.col("size") - (100 + min_percent) * F.size("apart"))
+        .select("region", "node", "apart", "slack"), "similarity", "centred")
+    hubs = (centred.groupBy("region").agg(F.max(F.struct("slack", "node")).alias("hub"))
+            .select("region", F.col("hub.node").alias("hub"), F.col("hub.slack").alias("hub_slack")))
+    return store(centred.join(hubs, "region"), "similarity", "hubs")
+
+
+def near_pairs(centred: DataFrame, min_percent: int) -> DataFrame:
+    """Linked pairs ``a, b`` of which ``a`` is too far from the middle to be linked to the hub for sure.
+
+    Each shingle that two sets have in common in ``apart`` brings them nearer by two.
+    The slack of both tells how many they must share, and so, with all shingles ordered
+    from rare to frequent, among how many of the first there must be a shared one.
     """
-    after = lambda side: F.col(f"{side}.size") - F.col(f"{side}.rank") + 1
-    return ((100 + min_percent) * F.least(after(a), after(b))
-            >= min_percent * (F.col(f"{a}.size") + F.col(f"{b}.size")))
-
-
-def join_regions(members: DataFrame, links: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Components of all links, after the regions' remaining documents were compared."""
-    limit = 1 - min_percent / 100 + 1e-9
-    pivots = members.where("node = pivot")
-    pairs = (members.alias("m").join(pivots.alias("p"), "cell").where(may_link("m", "p", min_percent))
-             .where("m.node != p.node").select(F.col("m.node").alias("a"), F.col("p.node").alias("b")))
-    compared = compare(pairs.distinct(), sets, min_percent)
-    links = links.unionByName(linked_pairs(compared))
-    away = compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance")
-    members = store(members.join(away, ["node", "pivot"], "left"), "similarity", "distances")
-    done, count = None, 1
-    while True:
-        groups = connected_components(links)
-        named = with_groups(members, groups)
-        pivot_groups = named.where("node = pivot").select("cell", F.col("group").alias("pivot_group"))
-        left = named.join(pivot_groups, "cell").where("group != pivot_group")
-        if done is not None:
-            left = left.join(done, "cell", "left").where("upto is null or node > upto")
-        order = Window.partitionBy("cell").orderBy("node")
-        chosen = store(left.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= count)
-                       .select(named.columns), "similarity", "pivots")
-        if chosen.isEmpty():
-            return groups
-        gap = F.abs(F.col("m.distance") - F.col("p.distance"))
-        near = F.coalesce(gap <= limit, F.lit(True)) & (F.col("m.group") != F.col("p.group"))
-        pairs = (named.alias("m").join(chosen.alias("p"), "cell")
-                 .where(near & may_link("m", "p", min_percent) & (F.col("m.node") != F.col("m.pivot")))
-                 .select(F.greatest("m.node", "p.node").alias("a"), F.least("m.node", "p.node").alias("b")))
-        links = links.unionByName(linked_pairs(compare(pairs.distinct(), sets, min_percent)))
-        latest = chosen.groupBy("cell").agg(F.max("node").alias("upto"))
-        done = store((latest if done is None else latest.unionByName(done))
-                     .groupBy("cell").agg(F.max("upto").alias("upto")), "similarity", "done")
-        count *= 4
+    shared_worth = 2 * (100 + min_percent)
+    elements = centred.select("region", "node", "slack", "hub_slack", F.size("apart").alias("size"),
+                              F.explode("apart").alias("shingle"))
+    common = elements.groupBy("region", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    mine = Window.partitionBy("node")
+    # Shingles of one document only come first and are shared with none.
+    rank = (F.row_number().over(mine.orderBy("n", "shingle"))
+            + F.col("size") - F.count("*").over(mine))
+    slack, most = F.col("slack"), F.col("hub_slack")
+    placed = store(
+        elements.join(common, ["region", "shingle"]).withColumn("after", F.col("size") - rank + 1)
+        # The other document of a pair has as much slack as the hub at most ...
+        .withColumn("leads", (slack + most < 0) & (slack + most + shared_worth * F.col("after") >= 0))
+        # ... or, seen from there, no more than this one, and too little for the hub.
+        .withColumn("follows", slack + F.least(slack, -most - 1) + shared_worth * F.col("after") >= 0)
+        .where("leads or follows").select("region", "shingle", "node", "slack", "after", "leads", "follows"),
+        "similarity", "placed")
+    a, b = placed.where("leads").alias("a"), placed.where("follows").alias("b")
+    both = F.col("a.slack") + F.col("b.slack")
+    pairs = (a.join(b, ["region", "shingle"])
+             .where(F.struct("a.slack", "a.node") < F.struct("b.slack", "b.node"))
+             .where(both + shared_worth * F.least("a.after", "b.after") >= 0)
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    side = lambda name: centred.select(F.col("node").alias(name), F.col("apart").alias(f"apart_{name}"),
+                                       F.col("slack").alias(f"slack_{name}"))
+    shared = F.size(F.array_intersect("apart_a", "apart_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(F.col("slack_a") + F.col("slack_b") + shared_worth * shared >= 0).select("a", "b"))
 
 
 def run_similar_components(spark: SparkSession, root: str) -> DataFrame:
