@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from valorem.llm.contamination import benchmark_hits, is_contaminated
 from valorem.llm.packing import default_ranks_file, pack_documents
 from valorem.llm.repeats import remove_repeats
-from valorem.llm.shared import mark_listed, read_documents
+from valorem.llm.shared import mark_listed, read_documents, store
 from valorem.llm.similarity import similar_components
 from valorem.llm.toxicity import learn_and_score
 from valorem.session import job_folder
@@ -36,17 +36,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+    """One row of each group of near copies, the one with the smallest id.
 
-    Rows that repeat the id of that document stay with it, and rows without an id stay.
-    Texts are only shuffled for the few ids that are, or look like, ids to drop.
+    Rows are told apart by id and text, so a text stays if only its id belongs to a copy
+    too. Rows without an id come last, and rows without words all stay. Texts are only
+    shuffled for the few rows that are, or look like, copies.
     """
-    groups = similar_components(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    marked = mark_listed(docs, F.col("doc_id"), copies, "is_listed")
-    single = marked.where("not is_listed").select(docs.columns)
-    return single.unionByName(
-        marked.where("is_listed").select(docs.columns).join(copies, "doc_id", "left_anti"))
+    row_key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+                       F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key.alias("row_key"))
+    groups = similar_components(docs.select(row_key.alias("row_key"), "text"), "row_key")
+    copies = store(groups.where("n_shingles > 0").groupBy("row_key")
+                   .agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1 or row_key != first")
+                   .select("row_key", F.expr("row_key = first").alias("stays")), "corpus-pipeline", "copies")
+    marked = mark_listed(rows, F.col("row_key"), copies.select("row_key"), "is_listed")
+    listed = marked.where("is_listed").select("row", "row_key")
+    repeated = listed.join(copies.where("stays"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return (marked.where("not is_listed").select("row.*")
+            .unionByName(listed.join(copies, "row_key", "left_anti").select("row.*"))
+            .unionByName(repeated.select("row.*")))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
