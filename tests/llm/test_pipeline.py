@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import run
+from corpus_pipeline import drop_near_duplicates, run
 
 # Made-up texts for the test. Every word is different, so nothing matches by chance.
 CLEAN, COPIED, EDITED = 900_001, 900_002, 900_003
@@ -39,3 +39,15 @@ def test_pieces_cover_every_document(packed):
         F.sum("length").alias("placed"), F.max("doc_tokens").alias("tokens"),
         F.max(F.col("start") + F.col("length")).alias("end"))
     assert gaps.where("placed != tokens or end != tokens").isEmpty()
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: ids used for two texts, repeated rows, rows without an id or a text."""
+    a, b, c = numbered("a", 40), numbered("b", 40), numbered("c", 40)
+    rows = [(1, a), (2, a), (2, b), (None, a), (3, None), (3, None), (4, c), (4, c), (None, c), (5, "")]
+    docs = spark.createDataFrame([(*row, 9) for row in rows], "doc_id long, text string, row_key int")
+    left = drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    found = sorted(((row.doc_id, row.text) for row in left.collect()), key=str)
+    assert found == sorted([(1, a), (2, b), (3, None), (3, None), (4, c), (5, "")], key=str)
+    assert drop_near_duplicates(spark, docs.limit(0), "").isEmpty()
