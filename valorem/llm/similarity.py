@@ -139,7 +139,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
                     .where("pivot < last").select("cell", "pivot"), "similarity", "cells")
     members = store(mark_listed(placed, F.col("cell"), crowded.select("cell"), "listed").where("listed")
                     .select("cell", "node").distinct().join(crowded, "cell"), "similarity", "members")
-    regions = connected_components(members.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    regions = connected_components(cell_links(members))
     one_key = sketches.join(regions, "node").groupBy("node").agg(F.min("key").alias("key"))
     sets = store(mark_listed(rows, F.col("key"), one_key.select("key"), "listed").where("listed")
                  .select("text").transform(map_batches, list_sets(shingler), "node long, shingles binary")
@@ -159,6 +159,17 @@ def similar_components(docs: DataFrame, key: str = "doc_id", words: int = SHINGL
     return found.withColumnRenamed("key", key)
 
 
+def cell_links(members: DataFrame) -> DataFrame:
+    """Few links that connect whatever the cells of ``members`` (``node, pivot``) connect.
+
+    A document lies in many cells. It is linked to the smallest of their pivots, and so is
+    each of the other pivots, which many documents have in common.
+    """
+    least = F.min("pivot").over(Window.partitionBy("node"))
+    return (members.select("node", "pivot", least.alias("b"))
+            .select(F.explode(F.array("node", "pivot")).alias("a"), "b").distinct())
+
+
 def centre_regions(sets: DataFrame, min_percent: int) -> DataFrame:
     """How every set (``region, node, shingles``) differs from the middle of its region.
 
