@@ -18,6 +18,7 @@ from valorem.llm.shared import (
     original_spans,
     read_documents,
     spaced_words,
+    store,
     text_slices,
     without,
     word_starts,
@@ -125,7 +126,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_
 
     One automaton scans every text once. If the benchmark outgrows
     ``AUTOMATON_BYTES``, its items are dealt into several automatons, the documents
-    pass through one after the other, and the runs of words are united.
+    pass through one after the other, and the runs of words are united. Each pass is
+    stored, so a task never holds more than one automaton.
     """
     names = ["n_words", "n_hit", "items", "spans"]
     kept = without(docs, names)
@@ -144,6 +146,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, item_key: str = "item_
         schema = keeping(found, "row", FOUND if last else
                          "items array<string>, runs array<struct<start:int,end:int>>")
         found = found.transform(map_batches, search_pass(pairs, window, last), schema)
+        if not last:
+            found = store(found, "benchmark-hits", f"pass-{part}")
     return found.select("row.*", *names)
 
 

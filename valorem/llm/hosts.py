@@ -12,6 +12,8 @@ REPEAT_WORDS = 5
 MAX_REPEAT_PERCENT = 20
 # A host is rejected if more than this share of its documents is expected to fail.
 MAX_HOST_FAILURE = 0.5
+# Keys over which the documents of one host are spread.
+HOST_SHARES = 32
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -98,28 +100,37 @@ def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
         .alias("expected_failure"))
 
 
+def judge_hosts(measured: DataFrame, host: str = "source",
+                limit: float = MAX_HOST_FAILURE) -> DataFrame:
+    """Add ``kept`` to documents that :func:`measure_text` has measured.
+
+    A document is kept if it passes the rules itself and its host's expected failure
+    rate is at most ``limit``. Documents without a host are judged alone. An input
+    column ``kept`` is replaced. All columns are stored once, so drop long texts before
+    if they aren't needed. Counts per host are combined before they are shuffled, and the
+    rows of a host are spread over ``HOST_SHARES`` keys when they meet its verdict.
+    """
+    rows = store(measured.select(F.struct(*without(measured, ["kept"])).alias("row"),
+                                 F.col(host).alias("host"), "base_failed"), "host-rules", "measured")
+    rejected = (host_verdicts(rows, "host").where(F.col("expected_failure") > limit)
+                .select("host", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("share"),
+                        F.lit(True).alias("host_failed")))
+    spread = rows.withColumn("share", (F.monotonically_increasing_id() % HOST_SHARES).cast("int"))
+    keep = ~F.col("base_failed") & F.col("host_failed").isNull()
+    return spread.join(rejected, ["host", "share"], "left").select("row.*", keep.alias("kept"))
+
+
 def apply_host_rules(docs: DataFrame, host: str = "source",
                      limit: float = MAX_HOST_FAILURE) -> DataFrame:
     """Measure every document, judge its host, and say whether it is ``kept``.
 
-    A document is kept if it passes the rules itself and its host's expected failure
-    rate is at most ``limit``. Documents without a host are judged alone. Adds the
-    columns of :func:`measure_text` and ``kept``, replacing input columns of these
-    names. Only rejected hosts are joined back, and the counts per host are combined
-    before they are shuffled, so a host with most of the documents is no burden.
+    Adds the columns of :func:`measure_text` and :func:`judge_hosts`, replacing input
+    columns of these names.
     """
-    kept = without(docs, [*MEASURES, "base_failed", "kept"])
-    rows = docs.select(F.struct(*kept).alias("row"), F.col(host).alias("host"), "text")
-    measured = store(measure_text(rows).drop("text"), "host-rules", "measured")
-    rejected = (host_verdicts(measured, "host").where(F.col("expected_failure") > limit)
-                .select("host", F.lit(True).alias("host_failed")))
-    keep = ~F.col("base_failed") & F.col("host_failed").isNull()
-    return (measured.join(rejected, "host", "left")
-            .select("row.*", *MEASURES, "base_failed", keep.alias("kept")))
+    return judge_hosts(measure_text(docs), host, limit)
 
 
 def run_apply_host_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdicts of every document, with its source as the host."""
-    docs = read_documents(spark, root).select("doc_id", "source", "text")
-    measured = apply_host_rules(docs.select("doc_id", "source", "text"))
-    return measured.select("doc_id", *MEASURES, "base_failed", "kept")
+    measured = measure_text(read_documents(spark, root).select("doc_id", "source", "text"))
+    return judge_hosts(measured.drop("text")).select("doc_id", *MEASURES, "base_failed", "kept")
