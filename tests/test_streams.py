@@ -87,7 +87,8 @@ def test_a_row_that_moves_to_a_region_no_longer_counts_as_national(spark):
             obs(2, 20.0, "2010-01-11", 2, region="R1")]
     for files in ([rows], [rows[:3], rows[3:]]):
         root = folder_root(spark, {"price_obs": files, "price_category": [CATEGORIES]})
-        assert stream_week_alerts(spark, root, tempfile.mkdtemp(prefix="alert-stream-")).collect() == []
+        job = tempfile.mkdtemp(prefix="alert-stream-")
+        assert stream_week_alerts(spark, root, job, batch_bytes=1).collect() == []
 
 
 def test_version_merge_gives_the_same_result_when_a_batch_runs_again(spark):
@@ -132,7 +133,7 @@ def test_row_without_week_end_is_dropped_but_not_late(spark):
     root = folder_root(spark, {"price_obs": [first, [tuple(undated)]],
                                "price_category": [CATEGORIES]})
     job = tempfile.mkdtemp(prefix="price-stream-")
-    means = stream_weekly_means(spark, root, job).collect()
+    means = stream_weekly_means(spark, root, job, batch_bytes=1).collect()
     assert [(r.n_obs, r.mean_price) for r in means] == [(2, 20.0)]
     assert stream_late_counts(spark, root, job).count() == 0
 
@@ -172,3 +173,19 @@ def test_a_named_run_resumes(spark):
         found = run_wage_stream_by_industry_year(spark, root, run_id).collect()
         assert [row[2] for row in found] == [month - 1]
         add_file(spark, root, "payroll", [(month, 5000.0, 1, 10, 100, "A", 2000, month)])
+
+
+def batches_of(job: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(os.path.join(job, "checkpoint", "commits")))
+
+
+def test_small_price_files_share_a_batch(spark):
+    files = [[obs(i, 10.0 + i, "2010-01-04", 1), obs(0, 1.0 + i, "2010-01-04", 2 + i)] for i in range(1, 5)]
+    root = folder_root(spark, {"price_obs": files, "price_category": [CATEGORIES]})
+    for more, batches in (({}, 1), ({"batch_bytes": 1}, 4)):
+        for stream in (stream_weekly_means, stream_late_counts):
+            job = tempfile.mkdtemp(prefix="price-stream-")
+            found = stream(spark, root, job, **more).collect()
+            assert batches_of(job) == batches
+            if stream is stream_weekly_means:
+                assert [(r.n_obs, r.mean_price) for r in found] == [(5, 11.0)]

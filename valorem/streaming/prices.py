@@ -33,7 +33,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
 
 from valorem.functions.numeric import VALUE_DECIMAL
 from valorem.session import path_exists
-from valorem.sources.tables import read_table, read_table_stream
+from valorem.sources.tables import BATCH_BYTES, read_table, read_table_stream
 from valorem.streaming.versions import earlier_versions, latest_version_of, newest_version, write_version
 
 LATE_DAYS = 30
@@ -45,9 +45,9 @@ DEFAULT_BLOCK_SIZE = 1 << 20
 GROUP = ["category_code", "region_code", "week_start"]
 
 
-def observation_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def observation_stream(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The price observation table read as a stream, oldest files first."""
-    return read_table_stream(spark, root, "price_obs", files_per_batch)
+    return read_table_stream(spark, root, "price_obs", batch_bytes)
 
 
 def tag_rows(rows: DataFrame, categories: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
@@ -244,13 +244,13 @@ class _WeeklyFold:
 
 def run_weekly_stream(spark: SparkSession, root: str, folder: str, with_alerts: bool,
                       late_days: int = LATE_DAYS, jump: float = JUMP,
-                      files_per_batch: int = 1) -> None:
+                      batch_bytes: int = BATCH_BYTES) -> None:
     """Process every observation file not yet processed, then stop.
 
     Running it again with the same ``folder`` resumes from its checkpoint and
     takes only files that arrived since.
     """
-    rows = observation_stream(spark, root, files_per_batch)
+    rows = observation_stream(spark, root, batch_bytes)
     tagged = tag_rows(rows, read_table(spark, root, "price_category"), late_days)
     query = (tagged.writeStream
              .foreachBatch(_WeeklyFold(folder, with_alerts, jump))

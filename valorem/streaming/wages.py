@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from valorem.functions.numeric import decimal_sum, rounded_ratio
 from valorem.operators.joins import lookup
 from valorem.plans.wages import WAGE_FLOOR
-from valorem.sources.tables import read_table, read_table_stream
+from valorem.sources.tables import BATCH_BYTES, read_table, read_table_stream
 from valorem.streaming.versions import newest_version, write_version
 
 KEYS = ["industry", "year"]
 
 
-def payroll_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    return read_table_stream(spark, root, "payroll", files_per_batch)
+def payroll_stream(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return read_table_stream(spark, root, "payroll", batch_bytes)
 
 
 def running_wage_sums(rows: DataFrame, branches: DataFrame,
@@ -56,9 +56,9 @@ class _ReplaceGroups:
 
 
 def run_wage_stream(spark: SparkSession, root: str, folder: str,
-                    floor: float = WAGE_FLOOR, files_per_batch: int = 1) -> None:
+                    floor: float = WAGE_FLOOR, batch_bytes: int = BATCH_BYTES) -> None:
     """Process every payroll file not yet processed, then stop; a rerun resumes."""
-    sums = running_wage_sums(payroll_stream(spark, root, files_per_batch),
+    sums = running_wage_sums(payroll_stream(spark, root, batch_bytes),
                              read_table(spark, root, "payroll_branch"), floor)
     query = (sums.writeStream.outputMode("update")
              .foreachBatch(_ReplaceGroups(os.path.join(folder, "sums")))
