@@ -114,37 +114,32 @@ def merge_versions(spark: SparkSession, path: str, tagged: DataFrame, batch_id:
     stop, the stored state of that batch is undone on read and the batch
     yields the same changes and the same table.
     """
-    best = batch_versions(tagged).withColumn(BLOCK, F.floor(F.col("id") / block_size).cast("long"))
+    this = F.lit(batch_id).cast("long")
+    block = F.floor(F.col("id") / block_size).cast("long")
+    best = batch_versions(tagged)
     if path_exists(spark, path):
-        stored = spark.read.schema(ID_TABLE_SCHEMA).parquet(path)
-        stored = stored.join(best.select(BLOCK).distinct(), BLOCK, "left_semi")
+        touched = tagged.where(~F.col("dropped")).select(block.alias(BLOCK)).distinct()
+        stored = (spark.read.schema(ID_TABLE_SCHEMA).parquet(path)
+                  .join(F.broadcast(touched), BLOCK, "left_semi").drop(BLOCK))
+        old = F.when(F.col("set_batch") == this, F.col("prev")).otherwise(F.col("cur"))
+        rows = stored.join(best, "id", "full_outer").withColumn("old", old)
+        changed = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
+        pick = lambda new, kept: F.when(changed, new).otherwise(F.col(kept)).alias(kept)
+        rows = rows.select("id", pick(F.col("new"), "cur"), pick(F.col("old"), "prev"),
+                           pick(this, "set_batch"))
     else:
-        stored = spark.createDataFrame([], ID_TABLE_SCHEMA)
-    this = F.lit(batch_id).cast("long")
-    j = stored.join(best.drop(BLOCK), "id", "full_outer")
-    old = F.when(F.col("set_batch") == this, F.col("prev")).otherwise(F.col("cur"))
-    j = j.select("id", "cur", "prev", "set_batch", "new", old.alias("old"),
-                 F.floor(F.col("id") / block_size).cast("long").alias(BLOCK))
-    changed = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
-    j = j.withColumn("changed", F.coalesce(changed, F.lit(False)))
-    # Both outputs below come from this one result, written to reliable
-    # storage before the table it was read from is overwritten.
-    j = j.checkpoint(eager=True)
-    rows = j.select(
-        "id",
-        F.when(F.col("changed"), F.col("new")).otherwise(F.col("cur")).alias("cur"),
-        F.when(F.col("changed"), F.col("old")).otherwise(F.col("prev")).alias("prev"),
-        F.when(F.col("changed"), this).otherwise(F.col("set_batch")).alias("set_batch"),
-        BLOCK)
-    (rows.repartition(BLOCK).write.mode("overwrite")
+        rows = best.select("id", F.col("new").alias("cur"), F.lit(None).cast(VERSION_TYPE).alias("prev"),
+                           this.alias("set_batch"))
+    # The new blocks replace the ones read here only when all of them are written.
+    (rows.withColumn(BLOCK, block).repartition(BLOCK).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path))
-    moved = j.where(F.col("changed"))
-    removed = moved.where(F.col("old.counted")).select(
-        F.lit("remove").alias("kind"), "old.category_code", "old.region_code", "old.week_start",
-        "old.value")
-    added = moved.where(F.col("new.counted")).select(
-        F.lit("add").alias("kind"), "new.category_code", "new.region_code", "new.week_start",
-        "new.value")
+    moved = spark.read.schema(ID_TABLE_SCHEMA).parquet(path).where(F.col("set_batch") == this)
+    removed = moved.where(F.col("prev.counted")).select(
+        F.lit("remove").alias("kind"), "prev.category_code", "prev.region_code", "prev.week_start",
+        "prev.value")
+    added = moved.where(F.col("cur.counted")).select(
+        F.lit("add").alias("kind"), "cur.category_code", "cur.region_code", "cur.week_start",
+        "cur.value")
     late = tagged.where(F.col("late")).select(
         F.lit("late").alias("kind"), F.lit(None).cast("int").alias("category_code"),
         F.lit(None).cast("string").alias("region_code"), "week_start",
@@ -213,9 +208,7 @@ class _WeeklyFold:
 
     def __call__(self, tagged: DataFrame, batch_id: int) -> None:
         spark = tagged.sparkSession
-        tagged = tagged.persist()
-        changes = merge_versions(spark, os.path.join(self.folder, "ids"), tagged,
-                                 batch_id).persist()
+        changes = merge_versions(spark, os.path.join(self.folder, "ids"), tagged, batch_id)
         sums_dir = os.path.join(self.folder, "sums")
         late_dir = os.path.join(self.folder, "late")
         prev_sums = newest_version(spark, sums_dir, before=batch_id)
@@ -238,8 +231,6 @@ class _WeeklyFold:
                                ["category_code", "week_start"], "left_anti")
             # Alerts raised for the first time in this batch: the emission log.
             write_version(new, emitted_dir, batch_id)
-        changes.unpersist()
-        tagged.unpersist()
 
 
 def run_weekly_stream(spark: SparkSession, root: str, folder: str, with_alerts: bool,
