@@ -183,9 +183,20 @@ def test_small_price_files_share_a_batch(spark):
     files = [[obs(i, 10.0 + i, "2010-01-04", 1), obs(0, 1.0 + i, "2010-01-04", 2 + i)] for i in range(1, 5)]
     root = folder_root(spark, {"price_obs": files, "price_category": [CATEGORIES]})
     for more, batches in (({}, 1), ({"batch_bytes": 1}, 4)):
-        for stream in (stream_weekly_means, stream_late_counts):
+        for stream in (stream_weekly_means, stream_week_alerts, stream_late_counts):
             job = tempfile.mkdtemp(prefix="price-stream-")
             found = stream(spark, root, job, **more).collect()
             assert batches_of(job) == batches
             if stream is stream_weekly_means:
                 assert [(r.n_obs, r.mean_price) for r in found] == [(5, 11.0)]
+
+
+def test_small_payroll_files_share_a_batch(spark):
+    row = lambda i, value: (i, value, 1, 10, 100, "A", 2000, 1)
+    root = folder_root(spark, {"payroll": [[row(i, 5000.0 + i), row(0, 9000.0)] for i in range(1, 4)],
+                               "payroll_branch": [BRANCHES]})
+    for more, batches in (({}, 1), ({"batch_bytes": 1}, 3)):
+        job = tempfile.mkdtemp(prefix="wage-stream-")
+        found = stream_wage_by_industry_year(spark, root, job, **more).collect()
+        assert [tuple(r) for r in found] == [("Farming", 2000, 4, 6002)]
+        assert batches_of(job) == batches

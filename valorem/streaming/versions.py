@@ -22,9 +22,9 @@ def version_path(folder: str, batch_id: int) -> str:
 
 
 def write_version(df: DataFrame, folder: str, batch_id: int) -> None:
-    # Result tables are bounded by code lists and the calendar, so a few
-    # files per version are enough.
-    df.coalesce(4).write.mode("overwrite").parquet(version_path(folder, batch_id))
+    # Result tables are bounded by code lists and the calendar, so a few files per version
+    # are enough. The shuffle before them lets all tasks share the aggregates.
+    df.repartition(4).write.mode("overwrite").parquet(version_path(folder, batch_id))
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
