@@ -41,3 +41,13 @@ def test_views_follow_their_tables(spark, make_root):
 def test_a_folder_without_views_is_refused(spark):
     with pytest.raises(FileNotFoundError):
         published.open_views(spark, tempfile.mkdtemp(prefix="views-"))
+
+
+def test_tables_are_reduced_to_their_years_before_they_meet(spark, root_sf001):
+    folder = tempfile.mkdtemp(prefix="views-")
+    published.publish_views(spark, root_sf001, folder)
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    published.open_views(later, folder)
+    plan = later.table("common_years")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[plan.index("Join LeftSemi"):].count("Aggregate") == 2

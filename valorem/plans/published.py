@@ -53,8 +53,8 @@ SELECT name AS industry, payroll_year AS year, {ROUNDED_WAGE} AS wage
 FROM {{payroll}} JOIN {{payroll_branch}} ON industry_branch_code = code
 WHERE value > {WAGE_FLOOR} GROUP BY name, payroll_year""",
     "common_years": """
-SELECT year(date_to) AS year FROM {price_obs} WHERE date_to IS NOT NULL
-INTERSECT SELECT payroll_year FROM {payroll}""",
+SELECT DISTINCT year(date_to) AS year FROM {price_obs} WHERE date_to IS NOT NULL
+INTERSECT SELECT DISTINCT payroll_year FROM {payroll}""",
     "wage_at_common_bounds": f"""
 SELECT payroll_year AS year, {ROUNDED_WAGE} AS wage
 FROM {{payroll}} JOIN {{payroll_branch}} ON industry_branch_code = code
