@@ -49,3 +49,14 @@ def test_anomaly_model_flags_errors_in_the_held_out_year(spark):
     assert bad <= flagged
     # Ordinary rows, seasonal and regional shifts included, are not flagged.
     assert len(flagged - bad) <= 0.01 * len(rows)
+
+
+def test_no_join_of_the_anomaly_model_shuffles_its_rows(spark):
+    day = dt.date(2012, 1, 2)
+    clean = spark.newSession().createDataFrame(
+        [(i, 20.0 + i, 111301, day, None, year) for i, year in enumerate((2012, 2013))],
+        "id bigint, value double, category_code int, date_from date, region_code string, year int")
+    clean.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scored = Mo.score_prices(clean, Mo.fit_anomaly_model(clean, 2012))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -103,6 +103,11 @@ def _season(df: DataFrame) -> DataFrame:
              .withColumn("lv", F.ln("value"))
 
 
+def _with_effect(rows: DataFrame, effects: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join effects to the rows. They are bounded by code lists and the calendar, so the rows stay put."""
+    return rows.join(F.broadcast(effects), keys, how)
+
+
 def fit_anomaly_model(clean: DataFrame, train_until_year: int,
                       accuracy: int = SKETCH_ACCURACY) -> dict[str, DataFrame]:
     """Effects of season and region per category, learned from years up to ``train_until_year``.
@@ -115,13 +120,15 @@ def fit_anomaly_model(clean: DataFrame, train_until_year: int,
     rows = _season(clean.where((F.col("year") <= train_until_year) & (F.col("value") > 0)))
     level = rows.groupBy("category_code", "year").agg(
         F.percentile_approx("lv", 0.5, accuracy).alias("level"))
-    r1 = rows.join(level, ["category_code", "year"]).withColumn("r1", F.col("lv") - F.col("level"))
+    r1 = _with_effect(rows, level, ["category_code", "year"]).withColumn(
+        "r1", F.col("lv") - F.col("level"))
     season = r1.groupBy("category_code", "month").agg(
         F.percentile_approx("r1", 0.5, accuracy).alias("season"))
-    r2 = r1.join(season, ["category_code", "month"]).withColumn("r2", F.col("r1") - F.col("season"))
+    r2 = _with_effect(r1, season, ["category_code", "month"]).withColumn(
+        "r2", F.col("r1") - F.col("season"))
     region = r2.groupBy("category_code", "area").agg(
         F.percentile_approx("r2", 0.5, accuracy).alias("region"))
-    r3 = r2.join(region, ["category_code", "area"]).withColumn(
+    r3 = _with_effect(r2, region, ["category_code", "area"]).withColumn(
         "r", F.abs(F.col("r2") - F.col("region")))
     spread = r3.groupBy("category_code").agg(
         (F.percentile_approx("r", 0.5, accuracy) * F.lit(MAD_TO_SD)).alias("spread"))
@@ -140,10 +147,10 @@ def score_prices(clean: DataFrame, model: dict[str, DataFrame],
     rows = _season(clean.where(F.col("value") > 0))
     level = rows.groupBy("category_code", "year").agg(
         F.percentile_approx("lv", 0.5, accuracy).alias("level"))
-    j = (rows.join(level, ["category_code", "year"])
-         .join(model["season"], ["category_code", "month"], "left")
-         .join(model["region"], ["category_code", "area"], "left")
-         .join(model["spread"], "category_code", "left"))
+    j = _with_effect(rows, level, ["category_code", "year"])
+    j = _with_effect(j, model["season"], ["category_code", "month"], "left")
+    j = _with_effect(j, model["region"], ["category_code", "area"], "left")
+    j = _with_effect(j, model["spread"], ["category_code"], "left")
     expected = F.col("level") + F.coalesce(F.col("season"), F.lit(0.0)) \
         + F.coalesce(F.col("region"), F.lit(0.0))
     score = F.try_divide(F.abs(F.col("lv") - expected), F.col("spread"))
