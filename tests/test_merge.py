@@ -97,3 +97,10 @@ def test_old_parts_are_gathered_in_a_base(spark, tables, monkeypatch):
     read = {file.split("/")[-2][:18] for file in M.stored_versions(spark, folder).inputFiles()}
     assert {name[:7] for name in read} == {"2010-02", "load_mo"} and read > {"load_month=2010-02", "load_month=2010-03"}
     assert as_set(M.merged_clean_prices(spark, folder, cats)) == as_set(Q.clean_prices(prices, cats))
+
+
+def test_stored_versions_are_sorted_once(spark, tables):
+    folder = tempfile.mkdtemp(prefix="merge-")
+    M.merge_price_batches(spark, tables[0], folder)
+    plan = M.latest_stored(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [id") == 1

@@ -106,19 +106,27 @@ def stored_versions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PRICE_OBS).parquet(*parts) if parts else spark.createDataFrame([], PRICE_OBS)
 
 
+def latest_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version per id over all merged months.
+
+    An id has few stored versions, one per month at most but for the last, so the rows are dealt by
+    id before the aggregate. Combining them earlier would sort all rows twice to drop hardly any.
+    """
+    return latest_version(stored_versions(spark, folder).repartition("id"), "id", VERSION_ORDER)
+
+
 def write_base_when_due(spark: SparkSession, folder: str) -> None:
     """Write the latest versions as a new base once there are as many new months as old ones."""
     months, base = list_names(spark, os.path.join(folder, "commits")), newest_base(spark, folder)
     covered = sum(month <= base[:7] for month in months)
     if len(months) - covered >= max(covered, FIRST_BASE_MONTHS):
-        (latest_version(stored_versions(spark, folder), "id", VERSION_ORDER)
-         .write.parquet(os.path.join(folder, "bases", f"{months[-1]}-{uuid.uuid4().hex}")))
+        latest_stored(spark, folder).write.parquet(
+            os.path.join(folder, "bases", f"{months[-1]}-{uuid.uuid4().hex}"))
 
 
 def merged_clean_prices(spark: SparkSession, folder: str, categories: DataFrame) -> DataFrame:
     """The clean table: the latest version per id over all merged months, if it is valid."""
-    latest = latest_version(stored_versions(spark, folder), "id", VERSION_ORDER)
-    return clean_price_columns(with_price_reason(latest, categories))
+    return clean_price_columns(with_price_reason(latest_stored(spark, folder), categories))
 
 
 def incremental_price_merge(spark: SparkSession, price_obs: DataFrame, categories: DataFrame,
