@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from valorem.llm import phrases
 from valorem.llm.phrases import top_phrases
+from valorem.llm.shared import map_batches
 
 
 def brute_force(rows: list[tuple], min_count: int, top: int) -> list[tuple]:
@@ -64,3 +66,20 @@ def test_odd_tables(spark):
     rows = [(1, "hello there", "own", 1, "own", 2, 3)] * 30 + [(None, None, None, None, None, None, None)]
     found = top_phrases(spark.createDataFrame(rows, schema)).collect()
     assert [tuple(row) for row in found] == [("1", 1, "hello there", 30, 30, 30, 60, 1000000)]
+
+
+def test_few_tasks_spell_out_a_frequent_phrase(spark, monkeypatch):
+    made = []
+
+    def keep(*args):
+        made.append(map_batches(*args))
+        return made[-1]
+
+    monkeypatch.setattr(phrases, "map_batches", keep)
+    words = " ".join(f"w{i}" for i in range(50))
+    rows = [("en", f"{words}. {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(20)
+    found = phrases.frequent_phrases(docs, "lang", 30).where("phrase is not null").count()
+    assert found == 50 + 49 + 48 + 47
+    # Few tasks name each phrase, though all 20 hold it. Each task adds a row for its words.
+    assert made[-1].count() < 5 * found

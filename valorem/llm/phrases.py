@@ -26,15 +26,14 @@ MIN_COUNT = 30
 # A phrase gives way to a longer one that accounts for this share of its places.
 COVERED_PERCENT = 80
 TOP_PHRASES = 2000
-# Parts of the corpus that are mined on their own. The top bits of a hash name the part.
-PARTS = 2
-PART_SHIFT = np.uint64(62)
+# Every text falls into one of 128 lots by its content. The lot takes these bits of a filter's slots.
+LOT_SHIFT = 19
 
 # Text bytes that are hashed at once, and words whose phrases are counted together.
 HASH_BYTES = 1 << 20
 COUNT_WORDS = 2 << 20
-# Different phrases that a task counts before it hands them on.
-COUNT_PHRASES = 400_000
+# Phrases that a task spells out before it hands them on.
+NAME_PHRASES = 100_000
 
 # Lower-cases A-Z. Pieces end at these bytes, words also at spaces and tabs.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -46,7 +45,7 @@ FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (MAX_WORDS + 1, MAX_WOR
 
 
 class Words:
-    """The words of some texts: where they stand, their hashes, pieces and texts."""
+    """The words of some texts: where they stand, their hashes, pieces, texts and lots."""
 
     def __init__(self, texts: list[bytes], hasher: Hasher) -> None:
         # The line feed between two texts ends a piece.
@@ -54,11 +53,14 @@ class Words:
         kinds = np.frombuffer(self.data.translate(KINDS), np.uint8)
         edges = np.flatnonzero(np.diff((kinds == 0).view(np.int8), prepend=0, append=0))
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.hashes = hasher.between(hasher.sums(self.data), self.starts, self.ends)
+        sums = hasher.sums(self.data)
+        self.hashes = hasher.between(sums, self.starts, self.ends)
         self.pieces = np.searchsorted(np.flatnonzero(kinds == 2), self.starts)
         offsets = np.cumsum([0] + [len(text) + 1 for text in texts])
         counts = np.diff(np.searchsorted(self.starts, offsets))
         self.texts = np.repeat(np.arange(len(texts)), counts)
+        lots = hasher.between(sums, offsets[:-1], offsets[1:] - 1) & np.uint64(127)
+        self.lots = lots.astype(np.int8)[self.texts]
 
     def phrase(self, at: int, size: int) -> bytes:
         return b" ".join(self.data[self.starts[i]:self.ends[i]] for i in range(at, at + size))
@@ -66,12 +68,12 @@ class Words:
 
 def phrase_hashes(words: np.ndarray, pieces: np.ndarray, groups: np.ndarray,
                   size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 62-bit hash of the ``size`` words from every place on, and which of them are phrases."""
+    """A 64-bit hash of the ``size`` words from every place on, and which of them are phrases."""
     n = max(len(words) - size + 1, 0)
     total = groups[:n].copy()
     for k in range(size):
         total += words[k:k + n] * FACTORS[size, k]
-    return mixed(total) >> np.uint64(2), pieces[:n] == pieces[size - 1:size - 1 + n]
+    return mixed(total), pieces[:n] == pieces[size - 1:size - 1 + n]
 
 
 def group_codes(names: pa.Array) -> np.ndarray:
@@ -84,15 +86,15 @@ def group_codes(names: pa.Array) -> np.ndarray:
 
 
 class Listed:
-    """A set of phrase hashes of fixed size: it never misses one, and lets a few others pass."""
+    """A set of hashes of fixed size: it never misses one, and lets a few others pass."""
 
     def __init__(self) -> None:
         self.bits = np.zeros(FILTER_BITS // 8, np.uint8)
 
-    def add(self, phrases: DataFrame) -> None:
-        """Add the column ``phrase``. Spark sets the bits; the driver only gets the finished set."""
-        slot = F.pmod("phrase", F.lit(FILTER_BITS))
-        found = (phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("bucket"))
+    def add(self, hashes: DataFrame) -> None:
+        """Add the only column of ``hashes``. Spark sets the bits; the driver gets the finished set."""
+        slot = F.pmod(F.col(hashes.columns[0]), F.lit(FILTER_BITS))
+        found = (hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("bucket"))
                  .agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits")))
         for row in found.collect():
             at = row["bucket"] * BITMAP_BITS // 8
@@ -104,7 +106,7 @@ class Listed:
 
 
 def count_hashes(sizes: tuple[int, ...], listed) -> object:
-    """Occurrences of every phrase of ``sizes`` in a part of the corpus, by hash.
+    """Occurrences of every phrase of ``sizes``, by hash, and the lot of a text that has it.
 
     With ``listed``, only phrases count whose word pairs are all in that set.
     """
@@ -112,14 +114,17 @@ def count_hashes(sizes: tuple[int, ...], listed) -> object:
         hasher, waiting, n_waiting = Hasher(), [], 0
 
         def counted() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            hashes, lots = (np.concatenate(column) for column in zip(*waiting))
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
             return pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["phrase", "n"])
+                [pa.array(hashes[first].view(np.int64)), pa.array(lots[order[first]]),
+                 pa.array(np.diff(first, append=len(hashes)))], ["key", "lot", "n"])
 
         for batch, texts in text_slices(batches, HASH_BYTES):
             words = Words(texts, hasher)
             groups = group_codes(batch.column("group"))[words.texts]
-            parts = batch.column("part").to_numpy().astype(np.uint64)[words.texts] << PART_SHIFT
             pairs = None
             if listed is not None:
                 pairs = listed.value.holds(phrase_hashes(words.hashes, words.pieces, groups, 2)[0])
@@ -128,7 +133,7 @@ def count_hashes(sizes: tuple[int, ...], listed) -> object:
                 if pairs is not None:
                     for k in range(size - 1):
                         whole &= pairs[k:k + len(whole)]
-                waiting.append(hashes[whole] | parts[:len(whole)][whole])
+                waiting.append((hashes[whole], words.lots[:len(whole)][whole]))
             n_waiting += len(words.hashes)
             if n_waiting >= COUNT_WORDS:
                 yield counted()
@@ -139,37 +144,45 @@ def count_hashes(sizes: tuple[int, ...], listed) -> object:
     return scan
 
 
-def count_phrases(listed):
-    """Occurrences of every listed phrase; a null phrase stands for all words."""
+def in_lot(hashes: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """One hash for a phrase and a lot, as :func:`frequent_phrases` lists them."""
+    return hashes ^ (lots.astype(np.uint64) << np.uint64(LOT_SHIFT))
+
+
+def name_phrases(listed):
+    """The words of every phrase listed with the lot of a text, from the texts of that lot.
+
+    Rows without a key hold the number of all words of a group.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, group_of, phrase_of, counts = Hasher(), {}, {}, Counter()
+        hasher, named, n_words = Hasher(), {}, Counter()
 
-        def counted() -> pa.RecordBatch:
-            groups = pa.array([group_of[key] for key in counts], pa.string())
-            found = pa.array([phrase_of.get(key) for key in counts], pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([groups, found, pa.array(counts.values(), pa.int64())],
-                                              ["group", "phrase", "n"])
+        def rows(keys, groups, phrases, counts) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.uint64()).view(pa.int64()), pa.array(groups, pa.string()),
+                 pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
+                ["key", "group", "phrase", "n"])
 
         for batch, texts in text_slices(batches, HASH_BYTES):
             words, owners = Words(texts, hasher), batch.column("group").to_pylist()
             groups = group_codes(batch.column("group"))[words.texts]
             for at, n in enumerate(np.bincount(words.texts, minlength=len(texts)).tolist()):
-                group_of[owners[at]] = owners[at]
-                counts[owners[at]] += n
+                n_words[owners[at]] += n
             for size in range(1, MAX_WORDS + 1):
                 hashes, whole = phrase_hashes(words.hashes, words.pieces, groups, size)
-                places = np.flatnonzero(whole & listed.value.holds(hashes))
-                found, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                for key, at, times in zip(found.tolist(), places[first].tolist(), n.tolist()):
-                    if key not in phrase_of:
-                        group_of[key], phrase_of[key] = owners[words.texts[at]], words.phrase(at, size)
-                    counts[key] += times
-            if len(counts) >= COUNT_PHRASES:
-                yield counted()
-                for table in (group_of, phrase_of, counts):
-                    table.clear()
-        if counts:
-            yield counted()
+                places = np.flatnonzero(whole & listed.value.holds(in_lot(hashes, words.lots[:len(hashes)])))
+                found, first = np.unique(hashes[places], return_index=True)
+                for key, at in zip(found.tolist(), places[first].tolist()):
+                    if key not in named:
+                        named[key] = owners[words.texts[at]], words.phrase(at, size)
+            if len(named) >= NAME_PHRASES:
+                yield rows(list(named), *zip(*named.values()), [None] * len(named))
+                named.clear()
+        if named:
+            yield rows(list(named), *zip(*named.values()), [None] * len(named))
+        if n_words:
+            nothing = [None] * len(n_words)
+            yield rows(nothing, list(n_words), nothing, list(n_words.values()))
 
     return scan
 
@@ -177,30 +190,34 @@ def count_phrases(listed):
 def frequent_phrases(docs: DataFrame, group: str, min_count: int) -> DataFrame:
     """Every phrase of up to four words that a group holds ``min_count`` times, with its count.
 
-    The partitions of the corpus are dealt to parts. A phrase that occurs ``min_count`` times in all
-    occurs at least ``min_count / PARTS`` times in one of them, so each part is mined
-    completely at that lower limit: words and pairs of words first, then longer phrases
-    made of pairs that some part holds often enough. What any part finds is counted
-    once more over all texts, exactly. Returns ``group, phrase, n``, and one row
-    per group with a null phrase and the count of all words.
+    Each task counts its part of the corpus window by window, and Spark adds up the counts by
+    hash: words and pairs of words first, then longer phrases made of frequent pairs. Only the
+    frequent ones are spelled out. So that not every task does that for each of them, a
+    phrase is listed with the lot of one text that has it, and only texts of that lot name it.
+    Lots follow from the text, so they stay the same however rows are dealt to tasks.
+    Returns ``group, phrase, n``, and one row per group with a null phrase and the count
+    of all words.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), "text",
-                       (F.spark_partition_id() % PARTS).alias("part"))
-    in_a_part = -(-min_count // PARTS)
-
-    def mine(sizes: tuple[int, ...], pairs) -> DataFrame:
-        found = rows.transform(map_batches, count_hashes(sizes, pairs), "phrase long, n long")
-        return found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= in_a_part)
-
-    listed = Listed()
-    listed.add(mine((1, 2), None))
-    listed.add(mine(tuple(range(3, MAX_WORDS + 1)), spark.sparkContext.broadcast(listed)))
-    counted = rows.select("group", "text").transform(
-        map_batches, count_phrases(spark.sparkContext.broadcast(listed)),
-        "group string, phrase string, n long")
-    totals = counted.groupBy("group", "phrase").agg(F.sum("n").alias("n"))
-    return store(totals.where(F.col("phrase").isNull() | (F.col("n") >= min_count)), "phrases", "counts")
+    rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), "text")
+
+    def mine(sizes: tuple[int, ...], pairs, name: str) -> DataFrame:
+        found = rows.transform(map_batches, count_hashes(sizes, pairs), "key long, lot byte, n long")
+        totals = found.groupBy("key").agg(F.min("lot").alias("lot"), F.sum("n").alias("n"))
+        return store(totals.where(F.col("n") >= min_count), "phrases", name)
+
+    pairs, listed = Listed(), Listed()
+    short = mine((1, 2), None, "short")
+    pairs.add(short.select("key"))
+    long = mine(tuple(range(3, MAX_WORDS + 1)), spark.sparkContext.broadcast(pairs), "long")
+    frequent = short.unionByName(long)
+    listed.add(frequent.select(F.col("key").bitwiseXOR(F.shiftleft(F.col("lot").cast("long"), LOT_SHIFT))))
+    named = store(rows.transform(map_batches, name_phrases(spark.sparkContext.broadcast(listed)),
+                                 "key long, group string, phrase string, n long"), "phrases", "names")
+    counts = (named.where("key is not null").select("key", "group", "phrase").distinct()
+              .join(frequent.select("key", "n"), "key").select("group", "phrase", "n"))
+    totals = named.where("key is null").groupBy("group", "phrase").agg(F.sum("n").alias("n"))
+    return store(counts.unionByName(totals), "phrases", "counts")
 
 
 def score_phrases(counts: DataFrame, covered_percent: int = COVERED_PERCENT) -> DataFrame:
