@@ -126,6 +126,28 @@ def test_version_merge_gives_the_same_result_when_a_batch_runs_again(spark):
     assert table() == after
 
 
+def test_several_tasks_merge_the_ids_of_one_block(spark):
+    from valorem.streaming.prices import merge_versions, tag_rows
+
+    categories = spark.createDataFrame(CATEGORIES, SCHEMAS["price_category"])
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "ids")
+
+    def merge(rows, batch_id):
+        batch = tag_rows(spark.createDataFrame(rows, SCHEMAS["price_obs"]), categories)
+        found = merge_versions(spark, path, batch, batch_id, block_size=8).collect()
+        return sorted((r.kind, r.value) for r in found)
+
+    assert merge([obs(i, 10.0 + i, "2010-01-04", 2) for i in range(12)], 0) == [
+        ("add", 10.0 + i) for i in range(12)]
+    assert len({r.f for r in spark.read.parquet(path).where("block = 0")
+                .selectExpr("_metadata.file_path AS f").collect()}) > 1
+    # Only id 3 gets a newer version; that of id 4 is older than the stored one.
+    assert merge([obs(3, 50.0, "2010-01-04", 3), obs(4, 60.0, "2010-01-04", 1)], 1) == [
+        ("add", 50.0), ("remove", 13.0)]
+    stored = {r.id: (r.cur.value, r.set_batch) for r in spark.read.parquet(path).collect()}
+    assert stored == {i: (50.0, 1) if i == 3 else (10.0 + i, 0) for i in range(12)}
+
+
 def test_row_without_week_end_is_dropped_but_not_late(spark):
     first = [obs(1, 10.0, "2010-01-04", 1), obs(2, 30.0, "2010-01-04", 1)]
     undated = list(obs(1, 99.0, "2010-01-04", 9))

@@ -26,9 +26,9 @@ content, and readers take the newest complete version.
 from __future__ import annotations
 
 import os
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampNTZType)
 
 from valorem.functions.numeric import VALUE_DECIMAL
@@ -41,6 +41,9 @@ JUMP = 0.20
 # The stored versions are partitioned by ``id div block size``.
 BLOCK = "block"
 DEFAULT_BLOCK_SIZE = 1 << 20
+# The ids of a block are merged in so many slices, by this number of tasks at least.
+SLICES = 4
+MERGE_TASKS = 200
 
 GROUP = ["category_code", "region_code", "week_start"]
 
@@ -72,15 +75,15 @@ def tag_rows(rows: DataFrame, categories: DataFrame, late_days: int = LATE_DAYS)
 
 # The version of an id that counts: compared field by field in this order, so a
 # later loaded_at wins, a tie goes to the larger value (NULL lowest), and the
-# remaining fields settle ties as in the batch ingest.  week_start follows
-# date_from and counted follows the compared fields, so neither changes the order.
+# remaining fields settle ties as in the batch ingest.  counted follows the compared
+# fields, so it doesn't change the order.
 VERSION_FIELDS = ["loaded_at", "value", "category_code", "date_from", "date_to", "region_code",
-                  "week_start", "counted"]
+                  "counted"]
 VERSION_TYPE = StructType([
     StructField("loaded_at", TimestampNTZType()), StructField("value", DoubleType()),
     StructField("category_code", IntegerType()), StructField("date_from", TimestampNTZType()),
     StructField("date_to", TimestampNTZType()), StructField("region_code", StringType()),
-    StructField("week_start", DateType()), StructField("counted", BooleanType()),
+    StructField("counted", BooleanType()),
 ])
 # One row per id seen on time: the version that counts now, the version it
 # replaced and the micro-batch that made the change.
@@ -93,12 +96,6 @@ ID_TABLE_SCHEMA = StructType([
 ])
 
 
-def batch_versions(tagged: DataFrame) -> DataFrame:
-    """Per id, the newest on-time version in one micro-batch (one map-side combined aggregate)."""
-    version = F.struct(*[F.col(c) for c in VERSION_FIELDS])
-    return tagged.where(~F.col("dropped")).groupBy("id").agg(F.max(version).alias("new"))
-
-
 def merge_versions(spark: SparkSession, path: str, tagged: DataFrame, batch_id: int,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Merge one micro-batch into the per-id version table at ``path``.
@@ -113,33 +110,48 @@ def merge_versions(spark: SparkSession, path: str, tagged: DataFrame, batch_id:
     version it replaced, so when Spark runs the same batch again after a
     stop, the stored state of that batch is undone on read and the batch
     yields the same changes and the same table.
+
+    New and stored versions are shuffled together, once and by slices of the
+    blocks, so the task that settles the ids of a slice also writes it.
     """
     this = F.lit(batch_id).cast("long")
     block = F.floor(F.col("id") / block_size).cast("long")
-    best = batch_versions(tagged)
+    on_time = tagged.where(~F.col("dropped"))
+    rows = on_time.select("id", F.struct(*VERSION_FIELDS).alias("new"))
+    # Slices are dealt to tasks by hash; with few tasks, one that gets more of them than
+    # the others would keep those waiting.
+    tasks = max(MERGE_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def per_id(rows: DataFrame, *newest: Column) -> DataFrame:
+        # The id comes first, as sorting by a nearly unique key is fast; the slice shows
+        # that the rows of an id are together already.
+        piece = F.floor(F.col("id") / (block_size / SLICES)).alias("slice")
+        return (rows.select("*", piece).repartition(tasks, "slice").groupBy("id", "slice").agg(*newest))
+
     if path_exists(spark, path):
-        touched = tagged.where(~F.col("dropped")).select(block.alias(BLOCK)).distinct()
         stored = (spark.read.schema(ID_TABLE_SCHEMA).parquet(path)
-                  .join(F.broadcast(touched), BLOCK, "left_semi").drop(BLOCK))
+                  .join(F.broadcast(on_time.select(block.alias(BLOCK)).distinct()), BLOCK, "left_semi"))
         old = F.when(F.col("set_batch") == this, F.col("prev")).otherwise(F.col("cur"))
-        rows = stored.join(best, "id", "full_outer").withColumn("old", old)
+        rows = per_id(rows.unionByName(stored.select("id", old.alias("old"), "set_batch"),
+                                       allowMissingColumns=True),
+                      *[F.max(c).alias(c) for c in ("new", "old", "set_batch")])
         changed = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
-        pick = lambda new, kept: F.when(changed, new).otherwise(F.col(kept)).alias(kept)
-        rows = rows.select("id", pick(F.col("new"), "cur"), pick(F.col("old"), "prev"),
-                           pick(this, "set_batch"))
+        rows = rows.select("id", F.when(changed, F.col("new")).otherwise(F.col("old")).alias("cur"),
+                           F.when(changed, F.col("old")).alias("prev"),
+                           F.when(changed, this).otherwise(F.col("set_batch")).alias("set_batch"))
     else:
-        rows = best.select("id", F.col("new").alias("cur"), F.lit(None).cast(VERSION_TYPE).alias("prev"),
-                           this.alias("set_batch"))
+        # No version was replaced yet: the column prev is left out and reads as NULL.
+        rows = per_id(rows, F.max("new").alias("cur")).select("id", "cur", this.alias("set_batch"))
     # The new blocks replace the ones read here only when all of them are written.
-    (rows.withColumn(BLOCK, block).repartition(BLOCK).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path))
+    (rows.withColumn(BLOCK, block).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BLOCK).parquet(path))
     moved = spark.read.schema(ID_TABLE_SCHEMA).parquet(path).where(F.col("set_batch") == this)
     removed = moved.where(F.col("prev.counted")).select(
-        F.lit("remove").alias("kind"), "prev.category_code", "prev.region_code", "prev.week_start",
-        "prev.value")
+        F.lit("remove").alias("kind"), "prev.category_code", "prev.region_code",
+        F.to_date("prev.date_from").alias("week_start"), "prev.value")
     added = moved.where(F.col("cur.counted")).select(
-        F.lit("add").alias("kind"), "cur.category_code", "cur.region_code", "cur.week_start",
-        "cur.value")
+        F.lit("add").alias("kind"), "cur.category_code", "cur.region_code",
+        F.to_date("cur.date_from").alias("week_start"), "cur.value")
     late = tagged.where(F.col("late")).select(
         F.lit("late").alias("kind"), F.lit(None).cast("int").alias("category_code"),
         F.lit(None).cast("string").alias("region_code"), "week_start",
@@ -213,15 +225,17 @@ class _WeeklyFold:
         late_dir = os.path.join(self.folder, "late")
         prev_sums = newest_version(spark, sums_dir, before=batch_id)
         prev_late = newest_version(spark, late_dir, before=batch_id)
-        sums = fold_weekly(prev_sums, changes, GROUP)
+        # An id counts by its latest version, so regions are only told apart here: a national
+        # row that was moved to a region no longer has a national version.  Alerts need no
+        # other sums.
+        summed = changes.where(F.col("region_code").isNull()) if self.with_alerts else changes
+        sums = fold_weekly(prev_sums, summed, GROUP)
         write_version(sums, sums_dir, batch_id)
         write_version(fold_late(prev_late, changes), late_dir, batch_id)
         if self.with_alerts:
             alerts_dir = os.path.join(self.folder, "alerts")
             emitted_dir = os.path.join(self.folder, "emitted")
             emitted = earlier_versions(spark, emitted_dir, before=batch_id)
-            # An id counts by its latest version, so regions are only told apart here: a
-            # national row that was moved to a region no longer has a national version.
             national = latest_version_of(spark, sums_dir, batch_id).where(F.col("region_code").isNull())
             alerts = week_alerts(national, self.jump)
             write_version(alerts, alerts_dir, batch_id)
